@@ -22,4 +22,4 @@ def reference_sql(name: str) -> str:
     """The complete statement for one job."""
     common = (SQL_DIR / f"{COMMON}.sql").read_text().strip()
     body = (SQL_DIR / f"{name}.sql").read_text().strip()
-    return f"WITH\n{common}\n{body}\n"
+    return f"WITH RECURSIVE\n{common}\n{body}\n"

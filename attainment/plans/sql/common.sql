@@ -158,4 +158,13 @@ listing_rows AS (
     SELECT *, '2022 Failure' AS QC_Type FROM final_rows WHERE ASSESSMENT = 'FAIL'
     UNION ALL
     SELECT *, 'AUs In 2020 List' AS QC_Type FROM final_rows WHERE upper(trim(AU)) IN (SELECT unit FROM prior_units)
+),
+-- Units reachable from each unit through shared stations.
+unit_edges AS (
+    SELECT DISTINCT a.AU AS src, b.AU AS dst FROM au_information a JOIN au_information b ON a.StationID = b.StationID
+),
+unit_reach(src, dst) AS (
+    SELECT src, dst FROM unit_edges
+    UNION
+    SELECT r.src, e.dst FROM unit_reach r JOIN unit_edges e ON r.dst = e.src
 )
