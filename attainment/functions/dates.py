@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Year first: four-digit year, then month and day of one or two digits, all
 # separated by '-' or all by '/', optionally followed by a time of day.
 YMD_PATTERN = r"^(\d{4})([-/])(\d{1,2})\2(\d{1,2})(?: \d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
+YMD_PREFIX = r"^(\d{4}[-/]\d{1,2}[-/]\d{1,2})"
 # Eight digits, yyyyMMdd.
 COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2})$"
 # Month first, as in the legacy layout: M/d/yyyy or M/d/yy.
@@ -29,15 +30,12 @@ def parse_sample_date(text: Column) -> Column:
     either of the first two followed by a space and a time of day.  Impossible
     dates, empty text, 'NA', month-first text and NULL give NULL.
     """
-    ymd = text.rlike(YMD_PATTERN)
-    compact = text.rlike(COMPACT_PATTERN)
+    # Once the shape is checked, the date part is rewritten with '-' and cast;
+    # the cast yields NULL for impossible days such as February 30.
+    date_part = F.translate(F.regexp_extract(text, YMD_PREFIX, 1), "/", "-")
     return (
-        F.when(ymd, _from_parts(F.regexp_extract(text, YMD_PATTERN, 1),
-                                F.regexp_extract(text, YMD_PATTERN, 3),
-                                F.regexp_extract(text, YMD_PATTERN, 4)))
-        .when(compact, _from_parts(F.regexp_extract(text, COMPACT_PATTERN, 1),
-                                   F.regexp_extract(text, COMPACT_PATTERN, 2),
-                                   F.regexp_extract(text, COMPACT_PATTERN, 3)))
+        F.when(text.rlike(YMD_PATTERN), date_part.try_cast("date"))
+        .when(text.rlike(COMPACT_PATTERN), F.try_to_date(text, "yyyyMMdd"))
     )
 
 

@@ -112,11 +112,11 @@ def unparseable_dates(current: DataFrame) -> DataFrame:
 
 
 def orphan_results(current: DataFrame, sites: DataFrame, units: DataFrame) -> DataFrame:
-    """Results whose station is missing from either lookup (broadcast when small)."""
+    """Results whose station is missing from either lookup table."""
     known_sites = sites.select("StationID").distinct().withColumn("_site", F.lit(True))
     known_units = units.select("StationID").distinct().withColumn("_unit", F.lit(True))
-    with_sites, _ = join_lookup(current.select("ID", "StationID"), known_sites, "StationID", "left")
-    both, _ = join_lookup(with_sites, known_units, "StationID", "left")
+    with_sites = join_lookup(current.select("ID", "StationID"), known_sites, "StationID", "left")
+    both = join_lookup(with_sites, known_units, "StationID", "left")
     flagged = both.select(
         "ID", "StationID", F.col("_site").isNull().alias("missing_site"), F.col("_unit").isNull().alias("missing_au")
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,6 +20,20 @@ def latest_versions(results: DataFrame, key: str = "ID", version: str = "LoadedA
     )
 
 
+def latest_matching(results: DataFrame, condition: Column, columns: Sequence[str], key: str = "ID",
+                    version: str = "LoadedAt") -> DataFrame:
+    """Latest version per ID, kept only when that version meets `condition`.
+
+    Equal to `latest_versions(results).filter(condition).select(columns)`, but
+    rows failing the condition cross the shuffle as (ID, LoadedAt, flag) only:
+    they still count as newer versions, without carrying their payload.
+    """
+    payload = F.when(condition, F.struct(*[F.col(c) for c in columns if c != key]))
+    slim = results.select(key, version, payload.alias("_row"))
+    latest = latest_versions(slim, key, version).filter(F.col("_row").isNotNull())
+    return latest.select(key, "_row.*").select(*columns)
+
+
 def superseding_rows(existing: DataFrame, batch: DataFrame, key: str = "ID", version: str = "LoadedAt") -> DataFrame:
     """Batch rows that insert a new ID or carry a later version than `existing`."""
     latest = latest_versions(batch, key, version)

@@ -73,19 +73,24 @@ def daily_parts(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     return samples.groupBy(*keys, DATE).agg(F.count(F.lit(1)).alias("_n"), *part_aggs(value, "_d"))
 
 
-def _windowed_days(daily: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
-    """Running position, previous sample days and 30-day range sums per day."""
+def _range_sums(daily: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
+    """Day table with `_day` and the 31-day range sums of count and mean parts."""
     order = Window.partitionBy(*keys).orderBy("_day")
     recent = order.rangeBetween(-rules.gm_window_days, 0)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    days = daily.withColumn("_day", _day_number()).select(
+    return daily.withColumn("_day", _day_number()).select(
         "*",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_cb"),
         F.sum("_n").over(recent).alias("n_in_window"),
         F.sum("_dn_zero").over(recent).alias("_wz"),
         F.sum("_dn_pos").over(recent).alias("_wp"),
         F.sum("_dsum_log").over(recent).alias("_wl"),
     )
+
+
+def _windowed_days(daily: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
+    """Range sums plus running position and the previous sample days per day."""
+    order = Window.partitionBy(*keys).orderBy("_day")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    days = _range_sums(daily, keys, rules).withColumn("_cb", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     back = rules.gm_dense_samples - 1
     lags = []
     for i in range(1, back + 1):
@@ -228,14 +233,31 @@ def rollup_verdicts(verdicts: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     )
 
 
+def day_verdicts(samples: DataFrame, rules: Rules = Rules(), scope: Sequence[str] = ()) -> DataFrame:
+    """Window verdicts at day level, without touching individual samples.
+
+    A sample has lag within the window exactly when its day's 31-day window
+    holds at least five samples, and all samples of a day share one window,
+    so the per-sample verdicts of a day are this day's verdict.
+    """
+    keys = [*scope, "bact_pairing"]
+    daily = daily_parts(_eligible(samples, rules), [*keys, *PAIRING_KEY])
+    days = _range_sums(daily, keys, rules).filter(F.col("n_in_window") >= rules.gm_dense_samples)
+    mean = from_parts(F.col("_wz"), F.col("_wp"), F.col("_wl"), rules.round_digits)
+    return window_verdicts(days.withColumn("roll_geo", mean), rules)
+
+
 def assess_geomean(samples: DataFrame, rules: Rules = Rules(), scope: Sequence[str] = (),
                    tiebreak: Sequence[Column] | None = None) -> DataFrame:
-    """GM verdict per pairing; pairings without any window verdict get no row."""
-    spans = span_rows(samples, rules, scope, tiebreak)
+    """GM verdict per pairing; pairings without any window verdict get no row.
+
+    The intended reading needs only the day table; the literal reading's
+    width depends on sample positions and takes the per-sample path.
+    """
     if rules.gm_width_within_pairing:
-        rolled = rolling_geomean(spans, rules)
-    else:
-        rolled = literal_rolling_geomean(spans, rules, scope, tiebreak)
+        return rollup_verdicts(day_verdicts(samples, rules, scope), scope)
+    spans = span_rows(samples, rules, scope, tiebreak)
+    rolled = literal_rolling_geomean(spans, rules, scope, tiebreak)
     return rollup_verdicts(window_verdicts(rolled, rules), scope)
 
 

@@ -1,9 +1,10 @@
 """Individual-sample (IS) method: gate, pooled counts, exceedance verdict.
 
 A pairing fails when at least 25% of its samples exceed the limit, counting
-only season instances with enough data.  All grouping happens on partial
-aggregates: the samples are never shuffled, only per-group counts are, so a
-unit holding a third of all samples costs no more than any other.
+only season instances with enough data.  Verdicts come from one partial
+aggregation per (pairing, season instance); gate and pooling then work on
+that small table.  The samples are never shuffled, so a unit holding a third
+of all samples costs no more than any other.
 """
 
 from __future__ import annotations
@@ -30,30 +31,54 @@ def _row_limit(rules: Rules):
     return individual_limit(F.col("bact_season"), F.col("SiteType"), F.col("ORW"), rules)
 
 
-def instance_counts(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Row count per pairing and season instance (partial aggregation, no sample shuffle)."""
-    return rows.groupBy(*scope, *PAIRING_KEY, INSTANCE).agg(F.count(F.lit(1)).alias("_n"))
+def instance_counts(rows: DataFrame, rules: Rules = Rules(), scope: Sequence[str] = (),
+                    extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Per pairing and season instance: rows, values above the limit, NULL values.
 
+    One pass with partial (map-side) aggregation; every later step of the
+    method works on this small table instead of the samples.
+    """
+    value = F.col("ResultValue")
+    return rows.groupBy(*scope, *PAIRING_KEY, INSTANCE, *extra_keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(value > _row_limit(rules)).alias("_above"),
+        F.count_if(value.isNull()).alias("_nulls"),
+    )
 
-def qualifying_instances(counts: DataFrame, rules: Rules = Rules(), scope: Sequence[str] = ()) -> DataFrame:
-    """(unit, instance) keys, or (pairing, instance) under the strict gate, with enough samples."""
-    enough = counts.filter(F.col("_n") >= rules.is_min_samples)
+
+def _admitted(counts: DataFrame, rules: Rules, scope: Sequence[str]) -> DataFrame:
+    """Instance counts flagged `_admitted` when the gate lets them in.
+
+    An instance qualifies with at least the minimum rows for its pairing; by
+    default a qualifying pairing admits its unit's other pairings in the same
+    instance, under the strict gate only itself.  Windows over the count table.
+    """
+    per_instance = F.sum("_n").over(Window.partitionBy(*scope, *PAIRING_KEY, INSTANCE))
+    flagged = counts.withColumn("_inst_n", per_instance)
     if rules.strict_gate:
-        return enough.select(*scope, pairing_text(*PAIRING_KEY).alias("_pairing"), INSTANCE).distinct()
-    return enough.select(*scope, "AU", INSTANCE).distinct()
+        return flagged.withColumn("_admitted", F.col("_inst_n") >= rules.is_min_samples)
+    best = F.max("_inst_n").over(Window.partitionBy(*scope, "AU", INSTANCE))
+    return flagged.withColumn("_admitted", best >= rules.is_min_samples)
+
+
+def qualifying_instances(tagged: DataFrame, rules: Rules = Rules(), scope: Sequence[str] = ()) -> DataFrame:
+    """(unit, instance) keys, or (pairing, instance) under the strict gate, admitted by the gate."""
+    admitted = _admitted(instance_counts(assessable(tagged, rules), rules, scope), rules, scope)
+    admitted = admitted.filter(F.col("_admitted"))
+    if rules.strict_gate:
+        return admitted.select(*scope, pairing_text(*PAIRING_KEY).alias("_pairing"), INSTANCE).distinct()
+    return admitted.select(*scope, "AU", INSTANCE).distinct()
 
 
 def gate_individual(tagged: DataFrame, rules: Rules = Rules(), scope: Sequence[str] = (),
                     key_bound: int | None = None) -> DataFrame:
-    """Samples in season instances that reached the minimum count.
+    """Samples in season instances that the gate admits.
 
-    By default one qualifying pairing admits the unit's other pairings in the
-    same instance; `rules.strict_gate` requires each pairing to qualify on its
-    own.  `key_bound` is a proven upper bound on the qualifying keys (units x
-    instances) and decides whether they are broadcast.
+    `key_bound` is a proven upper bound on the admitted keys (units x
+    instances) and decides whether they are broadcast to the samples.
     """
     rows = assessable(tagged, rules)
-    keys = qualifying_instances(instance_counts(rows, scope), rules, scope)
+    keys = qualifying_instances(tagged, rules, scope)
     if key_bound is not None:
         keys = bounded_broadcast(keys, key_bound)
     if rules.strict_gate:
@@ -68,20 +93,21 @@ def season_counts(gated: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return gated.groupBy(*scope, INSTANCE, "bact_pairing").agg(F.count(F.lit(1)).alias("n_sample"))
 
 
-def exceedance_summary(gated: DataFrame, rules: Rules = Rules(), scope: Sequence[str] = (),
-                       extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Counts, exceedance rate and verdict per pairing, pooled over instances.
+def summarize_individual(tagged: DataFrame, rules: Rules = Rules(), scope: Sequence[str] = (),
+                         extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Counts, exceedance rate and verdict per pairing, pooled over admitted instances.
 
-    Keeps the four key columns next to `bact_pairing`.  A pairing without a
-    limit is NOT_ASSESSED with NULL counts; read literally it falls through to
-    ATTAIN, and any NULL result also blanks its exceedance count.
+    Computed from the instance counts alone: the samples are read once and
+    never shuffled or joined.  Keeps the four key columns next to
+    `bact_pairing`.  A pairing without a limit is NOT_ASSESSED with NULL
+    counts; read literally it falls through to ATTAIN, and any NULL result
+    also blanks its exceedance count.
     """
+    counts = instance_counts(assessable(tagged, rules), rules, scope, extra_keys)
+    admitted = _admitted(counts, rules, scope).filter(F.col("_admitted"))
     keys = [*scope, *PAIRING_KEY, *extra_keys]
-    value = F.col("ResultValue")
-    grouped = gated.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_sample"),
-        F.count_if(value > _row_limit(rules)).alias("_above"),
-        F.count_if(value.isNull()).alias("_nulls"),
+    grouped = admitted.groupBy(*keys).agg(
+        F.sum("_n").alias("n_sample"), F.sum("_above").alias("_above"), F.sum("_nulls").alias("_nulls")
     )
     limit = _row_limit(rules)
     blank = limit.isNull() if rules.drop_null_results else (limit.isNull() | (F.col("_nulls") > 0))
@@ -100,10 +126,9 @@ def exceedance_summary(gated: DataFrame, rules: Rules = Rules(), scope: Sequence
     )
 
 
-def assess_individual(tagged: DataFrame, rules: Rules = Rules(), scope: Sequence[str] = (),
-                      key_bound: int | None = None) -> DataFrame:
+def assess_individual(tagged: DataFrame, rules: Rules = Rules(), scope: Sequence[str] = ()) -> DataFrame:
     """IS verdict per pairing, with its key columns and method 'IS'."""
-    summary = exceedance_summary(gate_individual(tagged, rules, scope, key_bound), rules, scope)
+    summary = summarize_individual(tagged, rules, scope)
     return summary.select(*scope, *PAIRING_KEY, "bact_pairing", "ASSESSMENT", F.lit("IS").alias("method"))
 
 
@@ -132,18 +157,11 @@ def station_breakdown(gated: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def gap_pairings(tagged: DataFrame, rules: Rules = Rules(), scope: Sequence[str] = ()) -> DataFrame:
-    """Pairings with data in the period but no instance admitted by the gate.
-
-    Works on instance counts only: a pairing is admitted when any of its
-    instances is qualifying for its unit (or for itself, under the strict gate).
-    """
-    counts = instance_counts(assessable(tagged, rules), scope)
-    gate_keys = [*scope, "AU", INSTANCE] if not rules.strict_gate else [*scope, *PAIRING_KEY, INSTANCE]
-    best = F.max("_n").over(Window.partitionBy(*gate_keys))
-    flagged = counts.withColumn("_admitted", best >= rules.is_min_samples)
-    per_pairing = flagged.groupBy(*scope, *PAIRING_KEY).agg(
+    """Pairings with data in the period but no instance admitted by the gate."""
+    admitted = _admitted(instance_counts(assessable(tagged, rules), rules, scope), rules, scope)
+    per_pairing = admitted.groupBy(*scope, *PAIRING_KEY).agg(
         F.sum("_n").alias("n_sample"),
-        F.max("_n").alias("max_per_instance"),
+        F.max("_inst_n").alias("max_per_instance"),
         F.max(F.col("_admitted").cast("int")).alias("_any"),
     )
     return per_pairing.filter(F.col("_any") == 0).select(

@@ -1,12 +1,23 @@
-"""Joins against lookup tables whose size is checked before broadcasting."""
+"""Joins against small tables, broadcast only behind a size check.
+
+Lookup tables read from storage (stations, units, QC decisions, prior
+listings) are joined plainly: Spark's planner broadcasts a side only when its
+estimated size, taken from the file sizes, is under
+`spark.sql.autoBroadcastJoinThreshold`, and adaptive execution re-checks the
+measured size at runtime.  Beyond the threshold the join becomes a shuffle
+join whose skewed keys adaptive execution splits.
+
+Keys derived from the large tables (such as qualifying season instances) have
+no file size to estimate from; they are broadcast only when the caller proves
+a row bound from a lookup table, via `bounded_broadcast`.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.  Larger ones
-# take a shuffle join; adaptive execution then splits any skewed key.
+# Largest derived key set, in rows, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
@@ -15,12 +26,6 @@ def bounded_broadcast(small: DataFrame, row_bound: int, max_rows: int = BROADCAS
     return F.broadcast(small) if row_bound <= max_rows else small
 
 
-def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, int]:
-    """Join a lookup table, broadcast only when its counted size allows.
-
-    Returns the joined frame and the lookup's row count, which callers reuse
-    as a bound for tables derived from it.
-    """
-    rows = lookup.count()
-    return big.join(bounded_broadcast(lookup, rows, max_rows), on, how), rows
+def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a lookup table read from storage; the planner's size check decides broadcast."""
+    return big.join(lookup, on, how)

@@ -25,18 +25,25 @@ def station_units(units: DataFrame) -> DataFrame:
     return units.select("StationID", "AU", "WS_SQMI", "ORW").distinct()
 
 
+def usable_condition(rules: Rules = Rules()) -> F.Column:
+    """Usable results of the assessed parameter, matched exactly."""
+    return (F.col("Usability") == rules.usable) & (F.col("Parameter") == rules.parameter)
+
+
+RESULT_FIELDS = ("ID", "StationID", "DateSampled", "Parameter", "Result", "Usability")
+
+
 def extract_samples(results: DataFrame, sites: DataFrame, units: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Usable results of the assessed parameter joined to station type and unit.
 
     Matching is exact: 'E. coli' and 'USE ' are out.  A station with two types
     or two units yields a row for each; results without both matches drop out.
-    Both lookups are broadcast when their counted size allows, so the large,
-    station-skewed results table is never shuffled here.
+    Both lookups are small tables from storage, broadcast under the planner's
+    size check, so the large, station-skewed results table is not shuffled.
     """
-    usable = results.filter((F.col("Usability") == rules.usable) & (F.col("Parameter") == rules.parameter))
-    usable = usable.select("ID", "StationID", "DateSampled", "Parameter", "Result", "Usability")
-    with_type, _ = join_lookup(usable, station_types(sites), "StationID")
-    joined, _ = join_lookup(with_type, station_units(units), "StationID")
+    usable = results.filter(usable_condition(rules)).select(*RESULT_FIELDS)
+    with_type = join_lookup(usable, station_types(sites), "StationID")
+    joined = join_lookup(with_type, station_units(units), "StationID")
     return joined.select(
         "AU",
         F.col("StationID").alias("SiteID"),
@@ -116,4 +123,4 @@ def failed_units(failures: DataFrame, parameter: str = "E. coli") -> DataFrame:
 def exclude_failed_units(samples: DataFrame, failures: DataFrame, parameter: str = "E. coli") -> DataFrame:
     """Samples minus the units that failed distribution QC for the parameter."""
     bad = failed_units(failures, parameter)
-    return join_lookup(samples, bad, "AU", "left_anti")[0]
+    return join_lookup(samples, bad, "AU", "left_anti")

@@ -44,6 +44,8 @@ def review_listing(final: DataFrame, prior: DataFrame, prior_bound: int | None =
     units = prior_bacteria_units(prior)
     if prior_bound is not None:
         units = bounded_broadcast(units, prior_bound)
+    # Without a bound, the prior listing is a table from storage and the
+    # planner's size check decides whether it is broadcast.
     carried = final.join(units, code_key(final["AU"]) == units["_unit"], "left_semi").withColumn(
         "QC_Type", F.lit(PRIOR_TAG)
     )

@@ -35,9 +35,12 @@ def is_season_counts(spark: SparkSession, base: str) -> DataFrame:
     return ind.season_counts(gated(Inputs(spark, base)))
 
 
+def summary(inputs: Inputs) -> DataFrame:
+    return ind.summarize_individual(inputs.tagged, inputs.rules).select(*SUMMARY_COLUMNS)
+
+
 def _summary(rules: Rules, spark: SparkSession, base: str) -> DataFrame:
-    inputs = Inputs(spark, base, rules)
-    return ind.exceedance_summary(gated(inputs), rules).select(*SUMMARY_COLUMNS)
+    return summary(Inputs(spark, base, rules))
 
 
 def is_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -58,16 +61,14 @@ def is_summary_strict_gate(spark: SparkSession, base: str) -> DataFrame:
 def is_summary_by_year(spark: SparkSession, base: str) -> DataFrame:
     """The IS summary pooled per pairing and calendar year."""
     inputs = Inputs(spark, base)
-    rows = gated(inputs).withColumn("year", F.year("CollectionDate"))
-    return ind.exceedance_summary(rows, inputs.rules, extra_keys=("year",)).select(*SUMMARY_COLUMNS, "year")
+    rows = inputs.tagged.withColumn("year", F.year("CollectionDate"))
+    return ind.summarize_individual(rows, inputs.rules, extra_keys=("year",)).select(*SUMMARY_COLUMNS, "year")
 
 
 def is_assessment(spark: SparkSession, base: str) -> DataFrame:
     """IS verdict per pairing, tagged with the method."""
     inputs = Inputs(spark, base)
-    return ind.assess_individual(inputs.tagged, inputs.rules, key_bound=inputs.instance_key_bound).select(
-        "bact_pairing", "ASSESSMENT", "method"
-    )
+    return ind.assess_individual(inputs.tagged, inputs.rules).select("bact_pairing", "ASSESSMENT", "method")
 
 
 def exceeding_samples(spark: SparkSession, base: str) -> DataFrame:

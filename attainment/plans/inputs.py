@@ -6,8 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attainment.operators.current import latest_versions
-from attainment.operators.samples import extract_samples, station_units, within_period
+from attainment.operators.current import latest_matching, latest_versions
+from attainment.operators.samples import RESULT_FIELDS, extract_samples, usable_condition, within_period
 from attainment.operators.tagging import tag_seasons
 from attainment.rules import Rules
 from attainment.sources.tables import read_legacy, read_table
@@ -47,17 +47,22 @@ class Inputs:
 
     @cached_property
     def unit_rows(self) -> int:
-        """Distinct station-to-unit rows: a bound on units and on pairings per season."""
-        return station_units(self.units).count()
+        """Rows of the unit lookup: an upper bound on distinct units."""
+        return self.units.count()
 
     @property
     def instance_key_bound(self) -> int:
         """Proven bound on (unit, season instance) keys."""
         return self.unit_rows * MAX_INSTANCES_PER_PERIOD
 
+    @cached_property
+    def usable_current(self) -> DataFrame:
+        """Current results that are usable results of the assessed parameter."""
+        return latest_matching(self.results, usable_condition(self.rules), RESULT_FIELDS)
+
     @cached_property
     def samples(self) -> DataFrame:
-        return extract_samples(self.current, self.sites, self.units, self.rules)
+        return extract_samples(self.usable_current, self.sites, self.units, self.rules)
 
     @cached_property
     def period(self) -> DataFrame:

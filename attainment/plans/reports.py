@@ -8,7 +8,7 @@ from attainment.operators import geomean as gm
 from attainment.operators import individual as ind
 from attainment.operators import verdicts as vd
 from attainment.plans import geomean as gm_plans
-from attainment.plans.individual import SUMMARY_COLUMNS, TAGGED_COLUMNS, gated
+from attainment.plans.individual import TAGGED_COLUMNS, gated, summary
 from attainment.plans.inputs import Inputs
 
 IS_EXTRACT_ORDER = ("AU", "CollectionDate", "ID")
@@ -17,14 +17,13 @@ GM_EXTRACT_ORDER = ("CollectionDate", "ID")
 
 def final_verdicts(inputs: Inputs) -> DataFrame:
     """IS and GM verdicts stacked, the pairing as four columns."""
-    individual = ind.assess_individual(inputs.tagged, inputs.rules, key_bound=inputs.instance_key_bound)
+    individual = ind.assess_individual(inputs.tagged, inputs.rules)
     geomean = gm.assess_geomean(gm_plans.samples(inputs), inputs.rules)
     return vd.stack_verdicts(individual, geomean)
 
 
 def listing(inputs: Inputs) -> DataFrame:
-    prior = inputs.table("prior_listings")
-    return vd.review_listing(final_verdicts(inputs), prior, prior_bound=prior.count())
+    return vd.review_listing(final_verdicts(inputs), inputs.table("prior_listings"))
 
 
 def final_assessment(spark: SparkSession, base: str) -> DataFrame:
@@ -72,6 +71,4 @@ def verdict_change_vs_prior(spark: SparkSession, base: str) -> DataFrame:
 
 def top_exceeding_aus(spark: SparkSession, base: str) -> DataFrame:
     """The ten IS pairings with the highest exceedance rates."""
-    inputs = Inputs(spark, base)
-    summary = ind.exceedance_summary(gated(inputs), inputs.rules).select(*SUMMARY_COLUMNS)
-    return vd.top_rates(summary, 10)
+    return vd.top_rates(summary(Inputs(spark, base)), 10)
