@@ -32,20 +32,3 @@ def latest_matching(results: DataFrame, condition: Column, columns: Sequence[str
     slim = results.select(key, version, payload.alias("_row"))
     latest = latest_versions(slim, key, version).filter(F.col("_row").isNotNull())
     return latest.select(key, "_row.*").select(*columns)
-
-
-def superseding_rows(existing: DataFrame, batch: DataFrame, key: str = "ID", version: str = "LoadedAt") -> DataFrame:
-    """Batch rows that insert a new ID or carry a later version than `existing`."""
-    latest = latest_versions(batch, key, version)
-    known = existing.select(F.col(key).alias("_k"), F.col(version).alias("_v"))
-    joined = latest.join(known, latest[key] == known["_k"], "left")
-    return joined.filter(F.col("_k").isNull() | (F.col(version) > F.col("_v"))).drop("_k", "_v")
-
-
-def merge_versions(existing: DataFrame, batch: DataFrame, key: str = "ID", version: str = "LoadedAt") -> DataFrame:
-    """Existing rows with newer batch versions applied and new IDs inserted.
-
-    Idempotent and order-free: the result is the latest version per ID over
-    both inputs, so repeating a merge or splitting the batch changes nothing.
-    """
-    return latest_versions(existing.unionByName(batch), key, version)

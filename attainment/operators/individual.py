@@ -167,3 +167,13 @@ def gap_pairings(tagged: DataFrame, rules: Rules = Rules(), scope: Sequence[str]
     return per_pairing.filter(F.col("_any") == 0).select(
         *scope, "AU", F.col("bact_season").alias("Season"), "SiteType", "ORW", "n_sample", "max_per_instance"
     )
+
+
+def instance_sufficiency(tagged: DataFrame, rules: Rules = Rules(), scope: Sequence[str] = ()) -> DataFrame:
+    """Per pairing and season instance: samples, gate decision and shortfall to the minimum."""
+    admitted = _admitted(instance_counts(assessable(tagged, rules), rules, scope), rules, scope)
+    return admitted.select(
+        *scope, "AU", F.col("bact_season").alias("Season"), "SiteType", "ORW", INSTANCE,
+        F.col("_inst_n").alias("n_sample"), F.col("_admitted").alias("admitted"),
+        F.greatest(F.lit(0), F.lit(rules.is_min_samples) - F.col("_inst_n")).cast("long").alias("shortfall"),
+    )

@@ -87,3 +87,9 @@ def pairing_station_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Gated samples and exceedances per pairing and station."""
     inputs = Inputs(spark, base)
     return ind.station_breakdown(gated(inputs), inputs.rules)
+
+
+def season_instance_sufficiency(spark: SparkSession, base: str) -> DataFrame:
+    """Samples per pairing and season instance, whether the gate admits it, and the shortfall."""
+    inputs = Inputs(spark, base)
+    return ind.instance_sufficiency(inputs.tagged, inputs.rules)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attainment.operators.current import latest_versions
+from attainment.sources.workspace import path_exists, remove_own_folder
 
 BUCKET = "id_bucket"
 DEFAULT_BUCKETS = 64
@@ -35,11 +36,7 @@ class CurrentResultsTable:
         return self.spark.read.parquet(self.path).drop(BUCKET)
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).limit(0).collect()
-            return True
-        except Exception:
-            return False
+        return path_exists(self.spark, self.path)
 
     def create(self, rows: DataFrame) -> None:
         """Write the latest version of every ID in `rows`, replacing the table."""
@@ -72,12 +69,4 @@ class CurrentResultsTable:
                 self.path
             )
         finally:
-            _remove(self.spark, staging)
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created, through Hadoop's file system API."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
+            remove_own_folder(self.spark, staging)

@@ -4,24 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+from attainment.sources.workspace import path_exists
 
 
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to `path` finished (its success marker exists)."""
-    fs, folder = _fs_path(spark, path)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
-    return bool(fs.exists(marker))
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists (tables updated by partition overwrite have no root marker)."""
-    fs, folder = _fs_path(spark, path)
-    return bool(fs.exists(folder))
+    return path_exists(spark, path)
 
 
 def write_once(df: DataFrame, path: str) -> None:

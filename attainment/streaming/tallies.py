@@ -42,7 +42,7 @@ def winners_and_replaced(table: CurrentResultsTable, batch: DataFrame) -> tuple[
     """Incoming versions that win, and the current versions they replace."""
     incoming = latest_versions(batch)
     if not table.exists():
-        return incoming, incoming.limit(0)
+        return incoming, incoming.filter(F.lit(False))
     existing = table.read()
     known = existing.join(incoming.select("ID"), "ID", "left_semi")
     prior = known.select("ID", F.col("LoadedAt").alias("_held"))
