@@ -34,6 +34,15 @@ def gm_rows(results: DataFrame, sites: DataFrame, units: DataFrame, rules: Rules
     return gm.geomean_samples(tagged, rules)
 
 
+def touched_rows(current: DataFrame, pairings: DataFrame, sites: DataFrame, units: DataFrame,
+                 rules: Rules = Rules()) -> DataFrame:
+    """GM rows of the touched pairings, reading only results of their units' stations."""
+    units_touched = pairings.select("AU").distinct()
+    stations = units.join(units_touched, "AU", "left_semi").select("StationID").distinct()
+    nearby = current.join(stations, "StationID", "left_semi")
+    return gm_rows(nearby, sites, units, rules).join(pairings.select("bact_pairing"), "bact_pairing", "left_semi")
+
+
 def failing_windows(rows: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Failing windows (one per end sample) of the given GM rows."""
     rolled = gm.rolling_geomean(gm.span_rows(rows, rules), rules)
@@ -66,22 +75,22 @@ def run_alerts(spark: SparkSession, source: str, sites: DataFrame, units: DataFr
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         winners, replaced = winners_and_replaced(table, batch)
-        touched = gm_rows(winners.unionByName(replaced), sites, units, rules).select("bact_pairing").distinct()
+        touched = gm_rows(winners.unionByName(replaced), sites, units, rules).select("bact_pairing", "AU").distinct()
         write_once(touched, batch_path(touched_path, batch_id))
         table.merge(batch)
         pairings = spark.read.parquet(batch_path(touched_path, batch_id))
-        fresh = failing_windows(gm_rows(table.read(), sites, units, rules).join(pairings, "bact_pairing", "left_semi"),
-                                rules).checkpoint(eager=True)
+        fresh = failing_windows(touched_rows(table.read(), pairings, sites, units, rules), rules).checkpoint(eager=True)
         held = read_alerts(spark, alerts_path)
-        held_touched = held.join(pairings, "bact_pairing", "left_semi")
+        held_touched = held.join(pairings.select("bact_pairing"), "bact_pairing", "left_semi")
         events = fresh.exceptAll(held_touched).withColumn("event", F.lit("raised")).unionByName(
             held_touched.exceptAll(fresh).withColumn("event", F.lit("withdrawn"))
         )
         write_once(events, batch_path(events_path, batch_id))
-        buckets = [r[0] for r in _bucketed(pairings).select(ALERT_BUCKET).distinct().collect()]
+        buckets = [r[0] for r in _bucketed(pairings.select("bact_pairing")).select(ALERT_BUCKET).distinct().collect()]
         if not buckets:
             return
-        kept = _bucketed(held).filter(F.col(ALERT_BUCKET).isin(buckets)).join(pairings, "bact_pairing", "left_anti")
+        kept = _bucketed(held).filter(F.col(ALERT_BUCKET).isin(buckets)).join(
+            pairings.select("bact_pairing"), "bact_pairing", "left_anti")
         replacement = kept.unionByName(_bucketed(fresh)).checkpoint(eager=True)
         replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             ALERT_BUCKET
