@@ -65,8 +65,7 @@ def nan_to_null(column: str) -> F.Column:
 def parse_dates(samples: DataFrame, column: str = "CollectionDate") -> DataFrame:
     """Parse the sample date; unreadable text becomes NULL, NaN results NULL."""
     kind = samples.schema[column].dataType.simpleString()
-    out = samples.withColumn(column, as_sample_date(F.col(column), kind))
-    return out.withColumn("ResultValue", nan_to_null("ResultValue"))
+    return samples.withColumns({column: as_sample_date(F.col(column), kind), "ResultValue": nan_to_null("ResultValue")})
 
 
 def within_period(samples: DataFrame, rules: Rules = Rules()) -> DataFrame:

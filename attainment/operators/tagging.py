@@ -27,13 +27,13 @@ def tag_seasons(samples: DataFrame, rules: Rules = Rules(), small_watershed_over
     """
     date = F.col("CollectionDate")
     season = season_class(date, rules)
-    out = samples.withColumn("month_num", F.month(date)).withColumn("month_day", month_day(date))
     if small_watershed_override:
         season = small_watershed(season, F.col("SiteType"), F.col("WS_SQMI"), rules)
-    out = out.withColumn("bact_season", season)
+    added = {"month_num": F.month(date), "month_day": month_day(date), "bact_season": season}
     if with_instance:
-        out = out.withColumn("bact_spec_season", season_instance(date, rules, base_year))
-    return out.withColumn("bact_pairing", pairing_text(*PAIRING_KEY))
+        added["bact_spec_season"] = season_instance(date, rules, base_year)
+    tagged = samples.withColumns(added)
+    return tagged.withColumn("bact_pairing", pairing_text(*PAIRING_KEY))
 
 
 def season_calendar(cycles: DataFrame, rules: Rules = Rules()) -> DataFrame:
