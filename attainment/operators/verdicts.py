@@ -37,19 +37,20 @@ def prior_bacteria_units(prior: DataFrame) -> DataFrame:
 def review_listing(final: DataFrame, prior: DataFrame, prior_bound: int | None = None) -> DataFrame:
     """Failing verdicts plus every verdict of a previously listed unit, tagged.
 
-    A verdict meeting both appears once per tag.  `prior_bound` (the row count
-    of the prior listing) decides whether its unit list is broadcast.
+    One pass over the verdicts: each row carries both tags it earns and is
+    exploded into one row per tag, so a verdict meeting both appears twice.
+    `prior_bound` (the row count of the prior listing) decides whether its
+    unit list is broadcast; without it the planner's size check decides.
     """
-    failures = final.filter(F.col("ASSESSMENT") == FAIL).withColumn("QC_Type", F.lit(FAILURE_TAG))
-    units = prior_bacteria_units(prior)
+    units = prior_bacteria_units(prior).withColumn("_listed", F.lit(True))
     if prior_bound is not None:
         units = bounded_broadcast(units, prior_bound)
-    # Without a bound, the prior listing is a table from storage and the
-    # planner's size check decides whether it is broadcast.
-    carried = final.join(units, code_key(final["AU"]) == units["_unit"], "left_semi").withColumn(
-        "QC_Type", F.lit(PRIOR_TAG)
-    )
-    return failures.unionByName(carried)
+    flagged = final.join(units, code_key(final["AU"]) == units["_unit"], "left")
+    tags = F.array_compact(F.array(
+        F.when(F.col("ASSESSMENT") == FAIL, F.lit(FAILURE_TAG)),
+        F.when(F.col("_listed"), F.lit(PRIOR_TAG)),
+    ))
+    return flagged.select(*final.columns, F.explode(tags).alias("QC_Type"))
 
 
 def review_extract(detail: DataFrame, listing: DataFrame, order: Sequence[str],

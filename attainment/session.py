@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution re-plans joins and splits
-# skewed partitions at runtime; dates never depend on the machine's zone.
+# Settings the jobs are tuned for: adaptive execution re-plans joins and splits
+# skewed partitions at runtime; dates never depend on the machine's zone.  The
+# version dedup keeps one row per near-unique result ID, where a map-side
+# top-1 sort would sort every row to drop a few percent, so it is turned off.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
 }
 
 
