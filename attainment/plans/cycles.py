@@ -17,7 +17,6 @@ from attainment.plans.inputs import Inputs
 from attainment.plans.reports import final_verdicts, gm_extract, is_extract, listing
 from attainment.rules import Rules
 from attainment.sources.reports import write_csv_checked, write_table_checked
-from attainment.sources.tables import read_table
 from attainment.sources.workspace import ensure_checkpoint_dir, run_dir
 
 CYCLE_SCOPE = ("cycle",)
