@@ -167,4 +167,90 @@ unit_reach(src, dst) AS (
     SELECT src, dst FROM unit_edges
     UNION
     SELECT r.src, e.dst FROM unit_reach r JOIN unit_edges e ON r.dst = e.src
+),
+-- Every assessment cycle at once: samples in each cycle's period, instances numbered
+-- from the year the period starts.
+cycle_rows AS (
+    SELECT c.cycle, year(c.por_start) AS base_year, e.AU, e.SiteID, e.SiteType, e.SampleDate AS CollectionDate,
+           CASE WHEN isnan(e.ResultValue) THEN NULL ELSE e.ResultValue END AS ResultValue, e.WS_SQMI, e.ORW, e.ID
+    FROM extracted e JOIN assessment_cycles c ON e.SampleDate BETWEEN c.por_start AND c.por_end
+),
+cycle_tagged AS (
+    SELECT *,
+           CASE WHEN month(CollectionDate) BETWEEN 5 AND 9 THEN 'PRIMARY' ELSE 'SECONDARY' END AS gm_season,
+           CASE WHEN month(CollectionDate) BETWEEN 5 AND 9 THEN 'Primary' || CAST(year(CollectionDate) - base_year + 1 AS VARCHAR)
+                WHEN month(CollectionDate) < 5 THEN 'Secondary' || CAST(year(CollectionDate) - base_year + 1 AS VARCHAR)
+                ELSE 'Secondary' || CAST(year(CollectionDate) - base_year + 2 AS VARCHAR) END AS spec
+    FROM cycle_rows WHERE ResultValue IS NOT NULL
+),
+cycle_is_rows AS (
+    SELECT *,
+        CASE WHEN season = 'SECONDARY_WS' THEN 2050.0
+             WHEN SiteType = 'River/Stream' AND ORW = 'N' AND season = 'PRIMARY' THEN 410.0
+             WHEN SiteType = 'River/Stream' AND ORW = 'N' AND season = 'SECONDARY' THEN 2050.0
+             WHEN SiteType = 'River/Stream' AND ORW = 'Y' AND season = 'PRIMARY' THEN 298.0
+             WHEN SiteType = 'River/Stream' AND ORW = 'Y' AND season = 'SECONDARY' THEN 1490.0
+             WHEN SiteType IN ('Lake/Reservoir', 'LAKES') AND season = 'PRIMARY' THEN 298.0
+             WHEN SiteType IN ('Lake/Reservoir', 'LAKES') AND season = 'SECONDARY' THEN 1490.0
+        END AS limit_value
+    FROM (SELECT *, CASE WHEN gm_season = 'PRIMARY' AND SiteType = 'River/Stream' AND WS_SQMI < 10
+                         THEN 'SECONDARY_WS' ELSE gm_season END AS season FROM cycle_tagged)
+),
+cycle_is_counts AS (
+    SELECT cycle, AU, season, SiteType, ORW, spec, count(*) AS n
+    FROM cycle_is_rows GROUP BY cycle, AU, season, SiteType, ORW, spec
+),
+cycle_is_verdicts AS (
+    SELECT cycle, AU, season, SiteType, ORW,
+           CASE WHEN any_value(limit_value) IS NULL THEN 'NOT_ASSESSED'
+                WHEN CAST(count_if(ResultValue > limit_value) AS DOUBLE) / count(*) >= 0.25 THEN 'FAIL'
+                ELSE 'ATTAIN' END AS ASSESSMENT
+    FROM cycle_is_rows r
+    WHERE EXISTS (SELECT 1 FROM cycle_is_counts c
+                  WHERE c.n >= 8 AND c.cycle = r.cycle AND c.AU = r.AU AND c.spec = r.spec)
+    GROUP BY cycle, AU, season, SiteType, ORW
+),
+cycle_gm_rows AS (
+    SELECT *, concat_ws('-', coalesce(AU, 'NA'), gm_season, coalesce(SiteType, 'NA'), coalesce(ORW, 'NA')) AS pairing
+    FROM cycle_tagged
+),
+cycle_gm_eligible AS (
+    SELECT cycle, pairing FROM cycle_gm_rows WHERE SiteType IN ('LAKES', 'Lake/Reservoir') OR ORW = 'Y'
+    GROUP BY cycle, pairing HAVING count(*) >= 5
+),
+cycle_gm_lagged AS (
+    SELECT r.*, date_diff('day', lag(CollectionDate, 4) OVER (PARTITION BY cycle, pairing ORDER BY CollectionDate, ID),
+                          CollectionDate) AS lag
+    FROM cycle_gm_rows r
+    WHERE EXISTS (SELECT 1 FROM cycle_gm_eligible g WHERE g.cycle = r.cycle AND g.pairing = r.pairing)
+),
+cycle_gm_rolled AS (
+    SELECT *,
+        CASE WHEN lag <= 30 THEN
+            CASE WHEN w_zero > 0 THEN 0.0 WHEN w_pos > 0 THEN round(exp(w_log / w_pos), 6) END
+        END AS roll_geo
+    FROM (
+        SELECT *,
+            count_if(ResultValue = 0) OVER w AS w_zero,
+            count_if(ResultValue > 0) OVER w AS w_pos,
+            sum(CASE WHEN ResultValue > 0 THEN ln(ResultValue) ELSE 0 END) OVER w AS w_log
+        FROM cycle_gm_lagged
+        WINDOW w AS (PARTITION BY cycle, pairing ORDER BY CollectionDate
+                     RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND CURRENT ROW)
+    )
+),
+cycle_gm_verdicts AS (
+    SELECT cycle, AU, gm_season AS season, SiteType, ORW,
+           CASE WHEN count_if(window_verdict = 'FAIL') > 0 THEN 'FAIL' ELSE 'ATTAIN' END AS ASSESSMENT
+    FROM (SELECT *, CASE WHEN roll_geo IS NULL THEN NULL
+                         WHEN roll_geo >= CASE WHEN gm_season = 'PRIMARY' THEN 126.0 ELSE 630.0 END THEN 'FAIL'
+                         ELSE 'ATTAIN' END AS window_verdict
+          FROM cycle_gm_rolled)
+    WHERE window_verdict IS NOT NULL
+    GROUP BY cycle, AU, gm_season, SiteType, ORW
+),
+cycle_final AS (
+    SELECT cycle, AU, season AS Season, SiteType, ORW, ASSESSMENT, 'IS' AS method FROM cycle_is_verdicts
+    UNION ALL
+    SELECT cycle, AU, season AS Season, SiteType, ORW, ASSESSMENT, 'GM' AS method FROM cycle_gm_verdicts
 )
