@@ -68,7 +68,7 @@ def gm_assessment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gm_assessment_as_written(spark: SparkSession, base: str) -> DataFrame:
-    """GM verdicts under the literal reading of the original scripts."""
+    """GM verdicts under the literal reading of the rules."""
     return _assessment(Rules.as_written(), spark, base)
 
 

@@ -49,7 +49,7 @@ def is_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def is_summary_as_written(spark: SparkSession, base: str) -> DataFrame:
-    """The IS summary under the literal reading of the original scripts."""
+    """The IS summary under the literal reading of the rules."""
     return _summary(Rules.as_written(), spark, base)
 
 

@@ -4,8 +4,8 @@ Every constant of the E. coli methodology lives here, so a new cycle or a
 changed standard is a configuration change, not a code change.
 
 `Rules()` follows the evident intent of the methodology.  `Rules.as_written()`
-reproduces the literal behaviour of the original scripts, where several typos
-change verdicts silently; it exists so the two readings can be compared.
+applies its literal reading, where mismatched labels and spellings change
+verdicts silently; it exists so the two readings can be compared.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ class Rules:
 
     @classmethod
     def as_written(cls, **overrides) -> Rules:
-        """The literal behaviour of the original scripts.
+        """The literal reading of the rules.
 
         Null results count, February 29 gets no season, small watersheds and
         the 'LAKES' spelling get no individual-sample limit, 'Lake/Reservoir'
