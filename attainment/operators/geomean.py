@@ -8,8 +8,9 @@ Skew-safe design: samples are first reduced to one row per pairing and day
 holding mergeable parts (count, zeros, positives, sum of logs).  The range
 frame, the four-back lag and the density check all run over that daily table,
 whose size per pairing is bounded by the calendar, not by the sample count.
-The per-sample results are joined back on (pairing, day), so a pairing with a
-third of all samples still spreads over thousands of tasks-sized day groups.
+Verdicts need nothing else.  Per-sample outputs are joined back on (pairing,
+day), so even a pairing holding a third of all samples is spread over its days
+instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -176,6 +177,7 @@ def literal_rolling_geomean(spans: DataFrame, rules: Rules, scope: Sequence[str]
     keys = [*scope, "bact_pairing"]
     value = F.col("ResultValue")
     per_day = spans.groupBy(*scope, DATE).agg(F.count(F.lit(1)).alias("_all"))
+    # One row per day of the period: the unscoped window covers the calendar, not the samples.
     scope_order = Window.partitionBy(*scope).orderBy("_day") if scope else Window.orderBy("_day")
     widths = per_day.withColumn("_day", _day_number()).select(
         *scope, DATE, F.sum("_all").over(scope_order.rangeBetween(-rules.gm_window_days, 0)).alias("_width")
