@@ -8,13 +8,6 @@ from attainment.plans.reference import reference_names, reference_sql
 from tests.compare import assert_same
 from tests.jobs import job
 
-# Jobs that write state or train models are exercised at the smallest scale only.
-CORE = (
-    "sample_extract", "period_of_record", "season_tagging", "is_summary", "is_summary_strict_gate",
-    "gap_failures", "gm_rolling", "gm_rolling_fixed", "gm_assessment", "gm_calendar_day_windows",
-    "final_assessment", "qc_listing", "duplicate_result_audit", "result_value_audit", "legacy_normalize",
-)
-
 
 @pytest.mark.parametrize("name", reference_names())
 def test_smallest_scale(spark, data_root, name):
@@ -22,7 +15,8 @@ def test_smallest_scale(spark, data_root, name):
     assert_same(job(name)(spark, folder), reference_sql(name), folder)
 
 
-@pytest.mark.parametrize("name", CORE)
+@pytest.mark.parametrize("name", reference_names())
 def test_odd_rows(spark, data_root, name):
+    """The small copy with nulls, repeated rows and repeated keys."""
     folder = os.path.join(data_root, "odd")
     assert_same(job(name)(spark, folder), reference_sql(name), folder)
