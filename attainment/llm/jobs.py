@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attainment.llm import credentials, mixing, ordinal, quality_rules, simhash, token_files
+from attainment.llm import (contamination, credentials, mixing, ordinal, passages, pseudonyms, quality_rules, simhash,
+                            token_files, wrappers)
 from attainment.sources.workspace import ensure_checkpoint_dir, run_dir
 
 END_TOKEN = 2
+# Set PSEUDONYM_KEY to a secret of your own: whoever knows the key can turn pseudonyms back.
+PUBLIC_KEY = "not a secret"
 
 
 def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -22,6 +25,32 @@ def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def main_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    found = wrappers.extract_pages(_read(spark, base, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def pseudonymized_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with personal numbers, dates and mail names replaced by linked pseudonyms."""
+    key = os.environ.get("PSEUDONYM_KEY", PUBLIC_KEY).encode()[:64]
+    return pseudonyms.pseudonymize(_read(spark, base, "documents"), key)
+
+
+def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
+    """How much benchmark text each document repeats, and of which items."""
+    found = contamination.find_matches(_read(spark, base, "documents"), _read(spark, base, "benchmark"))
+    return found.select("doc_id", "n_words", F.size("hit_words").cast("bigint").alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"),
+                        "longest_match")
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without the passages of earlier ones, as a digest."""
+    found = passages.remove_repeats(_read(spark, base, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Text statistics, a fixed base rule (long enough, not mostly repetition) and the learned rules' verdict."""
     ensure_checkpoint_dir(spark)
