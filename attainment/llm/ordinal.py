@@ -32,6 +32,7 @@ MAX_EXAMPLES = 20_000
 MIN_EXAMPLES_PER_SLOT = 3  # and one in a thousand examples, if that is more
 STEM_BYTES = 4
 EPOCHS = 12
+MIN_STEPS = 5000  # few examples are gone through more often
 BATCH = 32
 DECAY = 6e-3
 LEAST_CHANCE = 0.5
@@ -107,8 +108,9 @@ def fit(grades: np.ndarray, slots: list[np.ndarray], n_grades: int = GOOD + 1, s
     weights, seen = np.zeros(SLOTS), np.full(SLOTS, 1e-6)
     seen_cuts = np.full(n_grades - 1, 1e-6)
     order = np.random.default_rng(seed)
-    for epoch in range(EPOCHS):
-        for at in np.array_split(order.permutation(len(grades)), max(1, len(grades) // BATCH)):
+    batches = max(1, len(grades) // BATCH)
+    for _ in range(max(EPOCHS, MIN_STEPS // batches)):
+        for at in np.array_split(order.permutation(len(grades)), batches):
             flat = np.concatenate([slots[i] for i in at])
             row = np.repeat(np.arange(len(at)), [len(slots[i]) for i in at])
             scores = np.bincount(row, weights[flat], len(at))

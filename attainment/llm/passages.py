@@ -90,7 +90,9 @@ class Piece:
         end = np.append(begin[1:], total)[inside]
         self.begin, self.doc = begin[inside], doc[inside]
         self.length = end - self.begin + width - 1
-        self.hash = smallest[self.begin]
+        # Minimums are small numbers; multiplied out they fill all ranges alike.
+        mixed = smallest[self.begin] * np.uint64(0xD6E8FEB86659FD93)
+        self.hash = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Piece]:

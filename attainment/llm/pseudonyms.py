@@ -36,7 +36,8 @@ KINDS = ("mail", "account", "phone", "ssn", "address", "date")
 
 MAIL = re.compile(r"(?P<mail>[A-Za-z0-9._%+-]{1,64})@(?=[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})*\.[A-Za-z]{2,24})")
 NUMBERS = re.compile(r"""(?<![0-9A-Za-z])(?:
-    (?P<phone>\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){1,4} | \(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4})
+    (?P<phone>\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}
+      | \+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?(?![0-9]{4}(?:[ -][0-9]{4}){2}|[0-9]{13})[0-9]{2,4}){1,4} | \(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4})
   | (?P<account>[0-9]{13,19} | [0-9]{4}(?:[ -][0-9]{4}){3})
   | (?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})
   | (?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2} | [0-9]{1,2}[/.][0-9]{1,2}[/.](?:19|20)[0-9]{2})

@@ -31,10 +31,13 @@ def _tries(rows: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     while len(active):
         heads = _runs(group[active])
         here = rows[order[active]]
-        differs = np.minimum.reduceat(here, heads, axis=0) != np.maximum.reduceat(here, heads, axis=0)
         size = np.diff(np.append(heads, len(active)))
-        split = np.repeat(differs.any(axis=1), size)
-        column = np.repeat(differs.argmax(axis=1), size)[split]
+        # A group branches where one of its rows first leaves the group's first row.
+        unlike = here != here[heads.repeat(size)]
+        leaves = np.where(unlike.any(axis=1), unlike.argmax(axis=1), rows.shape[1])
+        column = np.minimum.reduceat(leaves, heads).repeat(size)
+        split = column < rows.shape[1]
+        column = column[split]
         active, here = active[split], here[split]
         if not len(active):
             break

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from attainment.llm.wavelet import WaveletMatrix, build
 
 SHARD_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
+CACHED_PARTS = 1_500_000
 # One run of Latin letters, then ASCII punctuation other than an apostrophe.
 LETTERS_THEN_MARKS = re.compile(
     rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)")
@@ -36,46 +38,55 @@ SHARD_SCHEMA = ("part int, seq int, doc_ids array<bigint>, doc_tokens array<int>
 READ_SCHEMA = "part int, seq int, position int, doc_id bigint, shard_start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
+class _Parts(dict):
+    """Ids of letters, marks and odd words, each encoded when first asked for."""
+
+    def __init__(self, encode, kind: str):
+        super().__init__()
+        self.encode, self.kind = encode, kind
+
+    def __missing__(self, part: bytes) -> bytes:
+        if len(self) >= CACHED_PARTS:
+            self.clear()
+        self[part] = packed = array(self.kind, self.encode([part.decode()], add_special_tokens=False)[0].ids).tobytes()
+        return packed
+
+
+class _Words(dict):
+    """Ids of words.  A word that ends in punctuation is put together from its letters and its
+    marks, since a vocabulary that drops white space also splits there."""
+
+    def __init__(self, parts: _Parts):
+        super().__init__()
+        self.parts = parts
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        match = LETTERS_THEN_MARKS.fullmatch(word)
+        self[word] = packed = self.parts[match[1].lower()] + self.parts[match[2]] if match else self.parts[word]
+        return packed
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins text across white space.
 
     Each distinct word goes through the tokenizer once and is then looked up.
-    A word that ends in punctuation is looked up as its letters and its marks,
-    since such a vocabulary also splits there.  The lookup is emptied when it
-    holds `CACHED_WORDS` words, which bounds a worker's memory.
+    The lookups are emptied at a fixed size, which bounds a worker's memory.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.bits = max(1, (tokenizer.get_vocab_size() - 1).bit_length())
         self.kind = np.dtype("<u2" if self.bits <= 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list(words - self.known.keys())
-        split = [LETTERS_THEN_MARKS.fullmatch(w) for w in new]
-        parts = {p for w, m in zip(new, split) for p in ((m[1].lower(), m[2]) if m else (w,))} - self.known.keys()
-        texts = list(parts)
-        for text, found in zip(texts, self.tokenizer.encode_batch_fast([t.decode() for t in texts],
-                                                                      add_special_tokens=False)):
-            self.known[text] = np.array(found.ids, self.kind).tobytes()
-        for word, m in zip(new, split):
-            if m:
-                self.known[word] = self.known[m[1].lower()] + self.known[m[2]]
+        self.words = _Words(_Parts(tokenizer.encode_batch_fast, self.kind.char))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, packed as little-endian integers of `kind`."""
-        out, step = [], 500
-        for at in range(0, len(texts), step):
-            split = [t.split() for t in texts[at: at + step]]
-            self._learn({w for words in split for w in words})
-            look_up = self.known.__getitem__
-            out += [b"".join(map(look_up, words)) for words in split]
-        return out
+        look_up = self.words.__getitem__
+        return [b"".join(map(look_up, text.split())) for text in texts]
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
