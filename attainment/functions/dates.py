@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 # Year first: four-digit year, then month and day of one or two digits, all
 # separated by '-' or all by '/', optionally followed by a time of day.
-YMD_PATTERN = r"^(\d{4})([-/])(\d{1,2})\2(\d{1,2})(?: \d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
+YMD_PATTERN = r"^(\d{4})([-/])(\d{1,2})\2(\d{1,2})(?: \d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?\z"
 YMD_PREFIX = r"^(\d{4}[-/]\d{1,2}[-/]\d{1,2})"
-# Eight digits, yyyyMMdd.
-COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2})$"
+# Eight digits, yyyyMMdd, with the same optional time.
+COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2})(?: \d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?\z"
 # Month first, as in the legacy layout: M/d/yyyy or M/d/yy.
-MDY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})$"
+MDY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})\z"
 # Two-digit years up to this value belong to the 2000s, later ones to the 1900s.
 TWO_DIGIT_YEAR_PIVOT = 68
 
@@ -26,8 +26,8 @@ def _from_parts(year: Column, month: Column, day: Column) -> Column:
 def parse_sample_date(text: Column) -> Column:
     """Parse a year-month-day sample date; anything unreadable gives NULL.
 
-    Accepts `yyyy-M-d`, `yyyy/M/d` (one separator throughout), `yyyyMMdd`, and
-    either of the first two followed by a space and a time of day.  Impossible
+    Accepts `yyyy-M-d`, `yyyy/M/d` (one separator throughout), `yyyyMMdd`, each
+    optionally followed by a space and a time of day.  Impossible
     dates, empty text, 'NA', month-first text and NULL give NULL.
     """
     # Once the shape is checked, the date part is rewritten with '-' and cast;
@@ -35,7 +35,7 @@ def parse_sample_date(text: Column) -> Column:
     date_part = F.translate(F.regexp_extract(text, YMD_PREFIX, 1), "/", "-")
     return (
         F.when(text.rlike(YMD_PATTERN), date_part.try_cast("date"))
-        .when(text.rlike(COMPACT_PATTERN), F.try_to_date(text, "yyyyMMdd"))
+        .when(text.rlike(COMPACT_PATTERN), F.try_to_date(F.substring(text, 1, 8), "yyyyMMdd"))
     )
 
 

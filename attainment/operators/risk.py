@@ -66,6 +66,16 @@ def fit_risk_model(train: DataFrame, reg_param: float = 0.01) -> PipelineModel:
         cached.unpersist()
 
 
+def reloaded(model: PipelineModel, folder: str) -> PipelineModel:
+    """The model saved to a new folder and read back.
+
+    A fitted model keeps its training summary, and with it the session and whatever is
+    registered there; the saved one holds only what scoring needs.
+    """
+    model.write().save(folder)
+    return PipelineModel.load(folder)
+
+
 def score(model: PipelineModel, samples: DataFrame) -> DataFrame:
     """Samples with `chance`, the predicted probability of exceeding the limit."""
     scored = model.transform(samples)
@@ -79,12 +89,15 @@ def held_out_auc(model: PipelineModel, test: DataFrame) -> float:
 
 
 def risk_by_station_season(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:
-    """Per unit, station and season: training rate, mean predicted chance and held-out rate."""
-    fitted = score(model, train).groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("n_train"), F.avg("label").alias("train_rate")
-    )
-    ahead = score(model, test).groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("n_test"), F.avg("chance").alias("predicted_chance"),
-        F.avg("label").alias("test_rate"),
+    """Per unit, station and season: training rate, mean predicted chance and held-out rate.
+
+    The chance is that of the held-out samples, or of the earlier ones where none is held out.
+    """
+    held_out = F.col("_held_out")
+    rows = train.withColumn("_held_out", F.lit(False)).unionByName(test.withColumn("_held_out", F.lit(True)))
+    return score(model, rows).groupBy(*GROUP).agg(
+        F.count_if(~held_out).alias("n_train"), F.avg(F.when(~held_out, F.col("label"))).alias("train_rate"),
+        F.count_if(held_out).alias("n_test"),
+        F.coalesce(F.avg(F.when(held_out, F.col("chance"))), F.avg("chance")).alias("predicted_chance"),
+        F.avg(F.when(held_out, F.col("label"))).alias("test_rate"),
     )
-    return fitted.join(ahead, list(GROUP), "full_outer")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from attainment.functions.text import code_key, squash_spaces
+from attainment.functions.text import code_key, strip_spaces
 from attainment.operators.joins import bounded_broadcast
 from attainment.rules import ATTAIN, FAIL, NOT_ASSESSED
 
@@ -30,7 +30,7 @@ def stack_verdicts(individual: DataFrame, geomean: DataFrame, scope: Sequence[st
 
 def prior_bacteria_units(prior: DataFrame) -> DataFrame:
     """Units listed for E. coli last cycle, as trimmed upper-case codes."""
-    bacteria = squash_spaces(F.col("Pollutant")).isin(*BACTERIA_POLLUTANTS)
+    bacteria = F.lower(strip_spaces(F.col("Pollutant"))).isin(*BACTERIA_POLLUTANTS)
     return prior.filter(bacteria).select(code_key(F.col("AU")).alias("_unit")).distinct()
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from attainment.operators import geomean as gm
 from attainment.operators import individual as ind
@@ -17,6 +16,7 @@ from attainment.plans.inputs import Inputs
 from attainment.plans.reports import final_verdicts, gm_extract, is_extract, listing
 from attainment.rules import Rules
 from attainment.sources.reports import write_csv_checked, write_table_checked
+from attainment.sources.versioned import VersionedBuckets
 from attainment.sources.workspace import ensure_checkpoint_dir, run_dir
 
 CYCLE_SCOPE = ("cycle",)
@@ -26,8 +26,8 @@ MAX_YEARS_PER_PERIOD = 8
 
 def write_reports(final: DataFrame, is_summary: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write the assessments and IS summary reports; return them as read back."""
-    assessments = write_csv_checked(final, f"{folder}/bacteria_assessments")
-    summary_back = write_csv_checked(is_summary, f"{folder}/bacteria_is_assessment_summary")
+    assessments = write_csv_checked(final, f"{folder}/verdicts")
+    summary_back = write_csv_checked(is_summary, f"{folder}/is_summary")
     return assessments, summary_back
 
 
@@ -110,26 +110,20 @@ def all_cycle_verdicts(inputs: Inputs, cycles: DataFrame, cycle_bound: int) -> D
     return vd.stack_verdicts(individual, geomean, scope=CYCLE_SCOPE)
 
 
-CYCLE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True)
-     for name in ("AU", "Season", "SiteType", "ORW", "ASSESSMENT", "method", "cycle")]
-)
-
-
-def write_cycle_verdicts(verdicts: DataFrame, path: str) -> None:
-    """Write verdicts partitioned by cycle; only the cycles present are replaced."""
-    verdicts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cycle").parquet(path)
+def write_cycle_verdicts(verdicts: DataFrame, path: str, cycles: list[str] | None = None) -> None:
+    """Replace the verdicts of the given cycles (all, if None); a cycle without verdicts becomes empty."""
+    VersionedBuckets(verdicts.sparkSession, path).replace(verdicts.select("cycle", *vd.FINAL_COLUMNS), F.col("cycle"), cycles)
 
 
 def read_cycle_verdicts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CYCLE_SCHEMA).parquet(path).select("cycle", *vd.FINAL_COLUMNS)
+    return VersionedBuckets(spark, path).read()
 
 
 def rerun_cycle(spark: SparkSession, base: str, cycle: str, path: str) -> DataFrame:
     """Recompute one cycle and replace only its rows in the verdict table."""
     inputs = Inputs(spark, base)
     cycles = inputs.table("assessment_cycles").filter(F.col("cycle") == cycle)
-    write_cycle_verdicts(all_cycle_verdicts(inputs, cycles, cycles.count()), path)
+    write_cycle_verdicts(all_cycle_verdicts(inputs, cycles, cycles.count()), path, [cycle])
     return read_cycle_verdicts(spark, path)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attainment.operators import risk
 from attainment.plans.inputs import Inputs
+from attainment.sources.workspace import run_dir
 
 # The last year of the period of record is held out to judge the model.
 HOLDOUT_START = dt.date(2022, 4, 1)
@@ -18,5 +19,5 @@ def exceedance_risk_model(spark: SparkSession, base: str) -> DataFrame:
     inputs = Inputs(spark, base)
     samples = risk.labelled_samples(inputs.tagged, inputs.rules)
     train, test = risk.split_by_date(samples, HOLDOUT_START)
-    model = risk.fit_risk_model(train)
+    model = risk.reloaded(risk.fit_risk_model(train), run_dir(spark, "risk_model"))
     return risk.risk_by_station_season(model, train, test)

@@ -1,72 +1,63 @@
 """The current-results table: one row per result ID, merged in place.
 
-Stored as Parquet partitioned by a hash bucket of the ID.  A merge rewrites
-only the buckets its batch touches (dynamic partition overwrite), so a small
-late delivery does not rewrite the whole table.  Merging keeps the latest
-LoadedAt per ID, which makes it idempotent and independent of batch order.
+The rows lie in buckets by a hash of the ID.  A merge reads and rewrites only
+the buckets its batch touches and publishes them in one step (see
+`versioned`), so it can be stopped at any point and run again.  Merging keeps
+the latest LoadedAt per ID, which makes it independent of batch order.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attainment.operators.current import latest_versions
-from attainment.sources.workspace import path_exists, remove_own_folder
+from attainment.sources.versioned import VersionedBuckets
 
-BUCKET = "id_bucket"
 DEFAULT_BUCKETS = 64
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col("ID")), F.lit(buckets)).cast("int")
-
-
 class CurrentResultsTable:
-    """A Parquet table of current results at `path`."""
+    """A table of current results at `path`; the number of buckets is fixed when it is created."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self.store = VersionedBuckets(spark, path)
         self.buckets = buckets
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("ID"), F.lit(self.buckets))
+
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(BUCKET)
+        return self.store.read()
+
+    def touched_by(self, batch: DataFrame) -> DataFrame:
+        """The current rows in the buckets that a batch touches."""
+        self._settle()
+        return self.store.read(self._numbers(batch))
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return self.store.state() is not None
+
+    def _settle(self) -> None:
+        """Use the number of buckets that the table was created with."""
+        if state := self.store.state():
+            self.buckets = state["settings"]["buckets"]
+
+    def _numbers(self, batch: DataFrame) -> list[int]:
+        """The touched buckets: at most `buckets` small integers."""
+        return [r[0] for r in batch.select(self._bucket().alias("b")).distinct().collect()]
 
     def create(self, rows: DataFrame) -> None:
         """Write the latest version of every ID in `rows`, replacing the table."""
-        current = latest_versions(rows).withColumn(BUCKET, _bucket(self.buckets))
-        current.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(
-            self.path
-        )
+        self.store.replace(latest_versions(rows), self._bucket(), settings={"buckets": self.buckets})
 
     def merge(self, batch: DataFrame) -> None:
-        """Insert new IDs and apply newer versions from `batch`, in place.
-
-        The touched buckets (at most `buckets` small integers) are read, merged
-        with the batch and staged under the table folder, then swapped in by
-        dynamic partition overwrite; the staging folder is removed afterwards.
-        """
+        """Insert new IDs and apply newer versions from `batch`."""
         if not self.exists():
             self.create(batch)
             return
-        incoming = latest_versions(batch).withColumn(BUCKET, _bucket(self.buckets))
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        existing = self.spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
-        merged = latest_versions(existing.unionByName(incoming.select(*existing.columns)))
-        staging = f"{self.path}/_staging_{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        try:
-            staged = self.spark.read.parquet(staging)
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(
-                self.path
-            )
-        finally:
-            remove_own_folder(self.spark, staging)
+        self._settle()
+        if touched := self._numbers(batch):
+            existing = self.store.read(touched)
+            merged = latest_versions(existing.unionByName(batch.select(*existing.columns)))
+            self.store.replace(merged, self._bucket(), touched)

@@ -10,7 +10,7 @@ Late rows and revisions therefore reopen exactly the windows they affect.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,12 +19,12 @@ from attainment.operators.samples import extract_samples, within_period
 from attainment.operators.tagging import tag_seasons
 from attainment.rules import Rules
 from attainment.sources.results_table import CurrentResultsTable
+from attainment.sources.versioned import VersionedBuckets
 from attainment.streaming.deliveries import delivery_stream, run_until_caught_up
-from attainment.streaming.state import batch_path, exists, write_once
+from attainment.streaming.state import batch_path, write_once
 from attainment.streaming.tallies import winners_and_replaced
 
 ALERT_COLUMNS = ("bact_pairing", "ID", "CollectionDate", "n_in_window", "roll_geo")
-ALERT_BUCKET = "pairing_bucket"
 ALERT_BUCKETS = 32
 
 
@@ -49,22 +49,21 @@ def failing_windows(rows: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return gm.failing_windows(gm.window_verdicts(rolled, rules))
 
 
-def _bucketed(alerts: DataFrame) -> DataFrame:
-    return alerts.withColumn(ALERT_BUCKET, F.pmod(F.xxhash64("bact_pairing"), F.lit(ALERT_BUCKETS)).cast("int"))
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("bact_pairing"), F.lit(ALERT_BUCKETS))
 
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("bact_pairing", T.StringType()), T.StructField("ID", T.LongType()),
     T.StructField("CollectionDate", T.DateType()), T.StructField("n_in_window", T.LongType()),
-    T.StructField("roll_geo", T.DoubleType()), T.StructField(ALERT_BUCKET, T.IntegerType()),
+    T.StructField("roll_geo", T.DoubleType()),
 ])
 
 
-def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+def read_alerts(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
     """Current alerts; none before the first batch has written any."""
-    if not exists(spark, path):
-        return spark.createDataFrame([], ALERT_SCHEMA).select(*ALERT_COLUMNS)
-    return spark.read.schema(ALERT_SCHEMA).parquet(path).select(*ALERT_COLUMNS)
+    store = VersionedBuckets(spark, path)
+    return store.read(buckets) if store.state() else spark.createDataFrame([], ALERT_SCHEMA)
 
 
 def run_alerts(spark: SparkSession, source: str, sites: DataFrame, units: DataFrame, folder: str,
@@ -73,6 +72,8 @@ def run_alerts(spark: SparkSession, source: str, sites: DataFrame, units: DataFr
     table = CurrentResultsTable(spark, f"{folder}/current_results")
     alerts_path, touched_path, events_path = f"{folder}/alerts", f"{folder}/touched", f"{folder}/alert_events"
 
+    alerts = VersionedBuckets(spark, alerts_path)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         winners, replaced = winners_and_replaced(table, batch)
         touched = gm_rows(winners.unionByName(replaced), sites, units, rules).select("bact_pairing", "AU").distinct()
@@ -80,21 +81,16 @@ def run_alerts(spark: SparkSession, source: str, sites: DataFrame, units: DataFr
         table.merge(batch)
         pairings = spark.read.parquet(batch_path(touched_path, batch_id))
         fresh = failing_windows(touched_rows(table.read(), pairings, sites, units, rules), rules).checkpoint(eager=True)
-        held = read_alerts(spark, alerts_path)
-        held_touched = held.join(pairings.select("bact_pairing"), "bact_pairing", "left_semi")
+        buckets = [r[0] for r in pairings.select(_bucket().alias("b")).distinct().collect()]
+        held = read_alerts(spark, alerts_path, buckets)
+        held_touched = held.join(pairings.select("bact_pairing"), "bact_pairing", "left_semi").select(*ALERT_COLUMNS)
         events = fresh.exceptAll(held_touched).withColumn("event", F.lit("raised")).unionByName(
             held_touched.exceptAll(fresh).withColumn("event", F.lit("withdrawn"))
         )
         write_once(events, batch_path(events_path, batch_id))
-        buckets = [r[0] for r in _bucketed(pairings.select("bact_pairing")).select(ALERT_BUCKET).distinct().collect()]
-        if not buckets:
-            return
-        kept = _bucketed(held).filter(F.col(ALERT_BUCKET).isin(buckets)).join(
-            pairings.select("bact_pairing"), "bact_pairing", "left_anti")
-        replacement = kept.unionByName(_bucketed(fresh)).checkpoint(eager=True)
-        replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            ALERT_BUCKET
-        ).parquet(alerts_path)
+        if buckets:  # a bucket whose last alert is withdrawn becomes empty
+            kept = held.join(pairings.select("bact_pairing"), "bact_pairing", "left_anti")
+            alerts.replace(kept.unionByName(fresh).select(*ALERT_COLUMNS), _bucket(), buckets)
 
     stream = delivery_stream(spark, source, max_files_per_trigger)
     run_until_caught_up(stream, apply, f"{folder}/_checkpoint")

@@ -43,7 +43,7 @@ def winners_and_replaced(table: CurrentResultsTable, batch: DataFrame) -> tuple[
     incoming = latest_versions(batch)
     if not table.exists():
         return incoming, incoming.filter(F.lit(False))
-    existing = table.read()
+    existing = table.touched_by(incoming)
     known = existing.join(incoming.select("ID"), "ID", "left_semi")
     prior = known.select("ID", F.col("LoadedAt").alias("_held"))
     winners = incoming.join(prior, "ID", "left").filter(

@@ -4,7 +4,8 @@ import os
 
 from attainment.operators import risk
 from attainment.plans.inputs import Inputs
-from attainment.plans.model import HOLDOUT_START
+from attainment.plans.model import HOLDOUT_START, exceedance_risk_model
+from attainment.sources.reports import write_csv_checked
 
 
 def test_held_out_ranking(spark, data_root):
@@ -15,3 +16,9 @@ def test_held_out_ranking(spark, data_root):
     assert risk.held_out_auc(model, test) > 0.7
     chances = [r.chance for r in risk.score(model, test).select("chance").collect()]
     assert chances and all(0.0 <= c <= 1.0 for c in chances)
+
+
+def test_job_runs_after_a_report_and_gives_every_group_a_chance(spark, data_root, scratch_dir):
+    write_csv_checked(spark.createDataFrame([("x", 1)], "a string, b int"), f"{scratch_dir}/report")
+    rows = exceedance_risk_model(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert rows and all(0.0 <= r.predicted_chance <= 1.0 for r in rows)
