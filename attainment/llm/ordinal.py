@@ -140,9 +140,11 @@ def learn_grades(docs: DataFrame, rated: DataFrame, max_examples: int = MAX_EXAM
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     found = (texts.join(examples, "doc_id").select("grade", "text")
              .mapInArrow(_example_slots, "grade int, slots array<int>").toArrow())
-    slots = [np.array(s, np.int64) for s in found["slots"].to_pylist()]
-    order = sorted(range(len(slots)), key=lambda i: (found["grade"][i].as_py(), slots[i].tobytes()))
+    column = found["slots"].combine_chunks()
+    flat, sizes = column.flatten().to_numpy(), column.value_lengths().to_numpy()
+    slots = np.split(flat, np.cumsum(sizes)[:-1]) if len(sizes) else []
     grades = found["grade"].to_numpy()
+    order = sorted(range(len(slots)), key=lambda i: (grades[i], slots[i].tobytes()))
     return fit(grades[order], [slots[i] for i in order])
 
 
