@@ -48,8 +48,13 @@ def yearly_matrix(dated_samples: DataFrame, years: Iterable[int] = range(2012, 2
     )
 
 
+def any_ecoli_spelling() -> F.Column:
+    """Results delivered under any spelling of E. coli."""
+    return squash_spaces(F.col("Parameter")).isin(*ECOLI_SPELLINGS)
+
+
 def spelling_audit(current: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    spelled = current.filter(squash_spaces(F.col("Parameter")).isin(*ECOLI_SPELLINGS))
+    spelled = current.filter(any_ecoli_spelling())
     return spelled.groupBy("Parameter").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("Usability") == rules.usable).alias("n_usable")
     ).withColumn("is_canonical", F.coalesce(F.col("Parameter") == rules.parameter, F.lit(False)))
@@ -167,3 +172,34 @@ def sampled_days(period: DataFrame, relative_error: float = 0.01) -> DataFrame:
         F.approx_count_distinct("CollectionDate", relative_error).alias("_days"),
     )
     return grouped.select("AU", "n_sample", F.least(F.col("_days"), F.col("n_sample")).cast("long").alias("approx_days"))
+
+
+def migration_check(legacy: DataFrame, current: DataFrame) -> DataFrame:
+    """Per station, legacy samples found again among the current results.
+
+    `legacy` holds normalized legacy rows, `current` the E. coli results of the
+    export.  Both sides are reduced to counts per (station, date, value), then
+    per day, then per station, so no rows are paired and a busy station costs
+    no more than its distinct values.
+    """
+    dated = with_sample_date(current)
+    old = legacy.select("SiteID", F.col("CollectionDate").alias("_date"), F.col("ResultValue").alias("_value"),
+                        F.lit(1).alias("_old"), F.lit(0).alias("_new"))
+    new = dated.select(F.col("StationID").alias("SiteID"), "_date", F.col("Result").alias("_value"),
+                       F.lit(0).alias("_old"), F.lit(1).alias("_new"))
+    valued = old.unionByName(new).filter(
+        F.col("_date").isNotNull() & F.col("_value").isNotNull() & ~F.isnan("_value")
+    )
+    values = valued.groupBy("SiteID", "_date", "_value").agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    days = values.groupBy("SiteID", "_date").agg(
+        F.sum("_old").alias("_old"), F.sum("_new").alias("_new"),
+        F.sum(F.least("_old", "_new")).alias("_matched"),
+    )
+    unmatched = F.col("_old") - F.col("_matched")
+    stations = days.groupBy("SiteID").agg(
+        F.sum("_old").alias("n_legacy"),
+        F.sum("_matched").alias("n_matched"),
+        F.sum(F.when(F.col("_new") > 0, unmatched).otherwise(0)).alias("n_same_day"),
+        F.sum(F.when(F.col("_new") > 0, 0).otherwise(unmatched)).alias("n_missing"),
+    )
+    return stations.filter(F.col("n_legacy") > 0)

@@ -235,6 +235,14 @@ def rollup_verdicts(verdicts: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     )
 
 
+def _day_windows(samples: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
+    """Every sample day of the eligible pairings with its window's mean and verdict."""
+    daily = daily_parts(_eligible(samples, rules), [*keys, *PAIRING_KEY])
+    mean = from_parts(F.col("_wz"), F.col("_wp"), F.col("_wl"), rules.round_digits)
+    dense = F.col("n_in_window") >= rules.gm_dense_samples
+    return window_verdicts(_range_sums(daily, keys, rules).withColumn("roll_geo", F.when(dense, mean)), rules)
+
+
 def day_verdicts(samples: DataFrame, rules: Rules = Rules(), scope: Sequence[str] = ()) -> DataFrame:
     """Window verdicts at day level, without touching individual samples.
 
@@ -242,11 +250,29 @@ def day_verdicts(samples: DataFrame, rules: Rules = Rules(), scope: Sequence[str
     holds at least five samples, and all samples of a day share one window,
     so the per-sample verdicts of a day are this day's verdict.
     """
-    keys = [*scope, "bact_pairing"]
-    daily = daily_parts(_eligible(samples, rules), [*keys, *PAIRING_KEY])
-    days = _range_sums(daily, keys, rules).filter(F.col("n_in_window") >= rules.gm_dense_samples)
-    mean = from_parts(F.col("_wz"), F.col("_wp"), F.col("_wl"), rules.round_digits)
-    return window_verdicts(days.withColumn("roll_geo", mean), rules)
+    days = _day_windows(samples, [*scope, "bact_pairing"], rules)
+    return days.filter(F.col("n_in_window") >= rules.gm_dense_samples)
+
+
+def judged_days(samples: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Sample days that lie in some window with a verdict: their samples decide verdicts."""
+    ahead = Window.partitionBy("bact_pairing").orderBy("_day").rangeBetween(0, rules.gm_window_days)
+    days = _day_windows(samples, ["bact_pairing"], rules)
+    judged = F.count("window_verdict").over(ahead)
+    return days.withColumn("_judged", judged).filter("_judged > 0").select("bact_pairing", DATE).distinct()
+
+
+def exceedance_days(samples: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Calendar days covered by each pairing's failing windows, overlaps counted once.
+
+    Each failing day adds its window's days since the failing day before it,
+    so the covered days are never listed.
+    """
+    failing = day_verdicts(samples, rules).filter(F.col("window_verdict") == FAIL)
+    before = F.lag(DATE).over(Window.partitionBy("bact_pairing").orderBy(DATE))
+    width = F.lit(rules.gm_window_days + 1)
+    added = failing.select("bact_pairing", F.least(width, F.coalesce(F.datediff(DATE, before), width)).alias("_added"))
+    return added.groupBy("bact_pairing").agg(F.sum("_added").alias("exceedance_days"))
 
 
 def assess_geomean(samples: DataFrame, rules: Rules = Rules(), scope: Sequence[str] = (),

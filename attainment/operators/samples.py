@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +35,17 @@ def usable_condition(rules: Rules = Rules()) -> F.Column:
 RESULT_FIELDS = ("ID", "StationID", "DateSampled", "Parameter", "Result", "Usability")
 
 
-def extract_samples(results: DataFrame, sites: DataFrame, units: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def extract_samples(results: DataFrame, sites: DataFrame, units: DataFrame, rules: Rules = Rules(),
+                    carry: Sequence[str] = ()) -> DataFrame:
     """Usable results of the assessed parameter joined to station type and unit.
 
     Matching is exact: 'E. coli' and 'USE ' are out.  A station with two types
     or two units yields a row for each; results without both matches drop out.
     Both lookups are small tables from storage, broadcast under the planner's
     size check, so the large, station-skewed results table is not shuffled.
+    `carry` names further columns of `results` to keep.
     """
-    usable = results.filter(usable_condition(rules)).select(*RESULT_FIELDS)
+    usable = results.filter(usable_condition(rules)).select(*RESULT_FIELDS, *carry)
     with_type = join_lookup(usable, station_types(sites), "StationID")
     joined = join_lookup(with_type, station_units(units), "StationID")
     return joined.select(
@@ -55,6 +59,7 @@ def extract_samples(results: DataFrame, sites: DataFrame, units: DataFrame, rule
         "ORW",
         "ID",
         "Usability",
+        *carry,
     )
 
 

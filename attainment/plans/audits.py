@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attainment.operators import audits as au
 from attainment.operators.components import linked_units
+from attainment.operators.current import latest_matching, latest_versions
+from attainment.operators.disposition import dispositions
 from attainment.operators.individual import assessable
-from attainment.operators.samples import parse_dates
+from attainment.operators.samples import RESULT_FIELDS, extract_samples, normalize_legacy, parse_dates
+from attainment.operators.trends import seasonal_trend
 from attainment.plans.inputs import Inputs
 
 
@@ -88,3 +92,27 @@ def approx_sampled_days_by_au(spark: SparkSession, base: str) -> DataFrame:
 def shared_station_au_groups(spark: SparkSession, base: str) -> DataFrame:
     """Units linked through shared stations, grouped into components."""
     return linked_units(Inputs(spark, base).units)
+
+
+def sample_disposition(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each current result is used by a method, or the first reason why not."""
+    inputs = Inputs(spark, base)
+    current = latest_versions(inputs.results.select(*RESULT_FIELDS, "LoadedAt"))
+    return dispositions(current, inputs.sites, inputs.units, inputs.rules)
+
+
+def legacy_migration_check(spark: SparkSession, base: str) -> DataFrame:
+    """Per station, which legacy samples arrived in the results export."""
+    inputs = Inputs(spark, base)
+    ecoli = latest_matching(inputs.results, au.any_ecoli_spelling(), ("ID", "StationID", "DateSampled", "Result"))
+    return au.migration_check(normalize_legacy(inputs.legacy.distinct()), ecoli)
+
+
+def au_seasonal_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Rising or falling E. coli levels per unit over the years, allowing for the season."""
+    inputs = Inputs(spark, base)
+    # A station listed under several types counts its samples once per unit.
+    stations = inputs.sites.select("StationID").distinct().withColumn("StationType", F.lit(None).cast("string"))
+    units = inputs.units.dropDuplicates(["StationID", "AU"])
+    dated = parse_dates(extract_samples(inputs.usable_current, stations, units, inputs.rules))
+    return seasonal_trend(dated.filter("CollectionDate IS NOT NULL AND ResultValue IS NOT NULL"), inputs.rules)

@@ -78,6 +78,12 @@ def gm_failing_windows(spark: SparkSession, base: str) -> DataFrame:
     return gm.failing_windows(gm.window_verdicts(rolled(inputs), inputs.rules))
 
 
+def gm_window_exceedance_days(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar days that each pairing's failing windows cover."""
+    inputs = Inputs(spark, base)
+    return gm.exceedance_days(samples(inputs), inputs.rules)
+
+
 def gm_calendar_day_windows(spark: SparkSession, base: str) -> DataFrame:
     """Means over every calendar-day window, the rejected alternative."""
     inputs = Inputs(spark, base)

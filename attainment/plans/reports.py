@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attainment.operators import geomean as gm
 from attainment.operators import individual as ind
 from attainment.operators import verdicts as vd
+from attainment.operators.restatement import restated_verdicts
+from attainment.operators.tagging import pairing_text
 from attainment.plans import geomean as gm_plans
 from attainment.plans.individual import TAGGED_COLUMNS, gated, summary
 from attainment.plans.inputs import Inputs
+from attainment.rules import FAIL
+from attainment.sources.report_text import read_records, write_records
+from attainment.sources.workspace import run_dir
 
 IS_EXTRACT_ORDER = ("AU", "CollectionDate", "ID")
 GM_EXTRACT_ORDER = ("CollectionDate", "ID")
+# The current cycle's verdicts were published from what was loaded before this instant.
+PUBLISHED_AT = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def final_verdicts(inputs: Inputs) -> DataFrame:
@@ -72,3 +82,21 @@ def verdict_change_vs_prior(spark: SparkSession, base: str) -> DataFrame:
 def top_exceeding_aus(spark: SparkSession, base: str) -> DataFrame:
     """The ten IS pairings with the highest exceedance rates."""
     return vd.top_rates(summary(Inputs(spark, base)), 10)
+
+
+def verdict_restatement(spark: SparkSession, base: str) -> DataFrame:
+    """Verdicts as published and as restated with all later deliveries."""
+    inputs = Inputs(spark, base)
+    return restated_verdicts(inputs.results, inputs.sites, inputs.units, PUBLISHED_AT, inputs.rules)
+
+
+def assessment_report_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write both reports for readers, sorted and in plain decimals; returns their records."""
+    inputs, folder = Inputs(spark, base), run_dir(spark, "report_files")
+    part = F.when(F.col("method") == "IS", 1).when(F.col("ASSESSMENT") == FAIL, 2).otherwise(3)
+    pairing = pairing_text("AU", "Season", "SiteType", "ORW")
+    write_records(final_verdicts(inputs), [part, pairing], f"{folder}/assessments")
+    write_records(summary(inputs), [F.col("bact_pairing")], f"{folder}/is_summary")
+    reports = [read_records(spark, f"{folder}/{name}").select(F.lit(name).alias("report"), "record_no", "record")
+               for name in ("assessments", "is_summary")]
+    return reports[0].unionByName(reports[1])

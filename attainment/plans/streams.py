@@ -14,6 +14,8 @@ from attainment.sources.workspace import ensure_checkpoint_dir, run_dir
 from attainment.streaming.alerts import run_alerts
 from attainment.streaming.deliveries import ingest
 from attainment.streaming.tallies import run_tallies
+from attainment.streaming.tally_log import run_tally_log
+
 
 def export_files(base: str) -> str:
     """Stream source naming the export: a glob, as the source lists folders or patterns."""
@@ -40,6 +42,12 @@ def stream_is_running_counts(spark: SparkSession, base: str) -> DataFrame:
                        run_dir(spark, "stream_tallies"))
 
 
+def stream_tally_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Change log of the running IS tallies, by load date and pairing."""
+    inputs = Inputs(spark, base)
+    return run_tally_log(spark, export_files(base), inputs.sites, inputs.units, run_dir(spark, "tally_log"))
+
+
 def stream_gm_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Current failing-window alerts after streaming the whole export."""
     ensure_checkpoint_dir(spark)

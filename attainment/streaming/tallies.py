@@ -8,6 +8,8 @@ tallies at any moment are the sum of the written changes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,10 @@ from attainment.streaming.deliveries import delivery_stream, run_until_caught_up
 from attainment.streaming.state import batch_path, write_once
 
 
-def tagged_rows(results: DataFrame, sites: DataFrame, units: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def tagged_rows(results: DataFrame, sites: DataFrame, units: DataFrame, rules: Rules = Rules(),
+                carry: Sequence[str] = ()) -> DataFrame:
     """Assessable IS rows (period, seasons, non-NULL value) of the given results."""
-    tagged = tag_seasons(within_period(extract_samples(results, sites, units, rules), rules), rules)
+    tagged = tag_seasons(within_period(extract_samples(results, sites, units, rules, carry), rules), rules)
     return tagged.filter(F.col("ResultValue").isNotNull())
 
 
