@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attainment.functions.dates import parse_sample_date, utc_date
@@ -132,20 +132,20 @@ def duplicate_audit(results: DataFrame) -> DataFrame:
     """IDs on more than one row: copies versus revised versions.
 
     Rows sharing ID and LoadedAt are copies, so the distinct whole rows of an
-    ID are its distinct LoadedAt values.  Two aggregation levels, both with
-    partial aggregation: versions per ID, then IDs.
+    ID are its distinct LoadedAt values.  One shuffle on ID: versions are told
+    apart in LoadedAt order, and the counts use the same partitioning.
     """
-    versions = results.groupBy("ID", "LoadedAt", "Result", "Usability").agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = versions.groupBy("ID").agg(
-        F.sum("_copies").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_versions"),
-        F.count_distinct(F.struct("Result", "Usability")).alias("_values"),
-        F.min("LoadedAt").alias("first_loaded"),
-        F.max("LoadedAt").alias("last_loaded"),
+    before = F.lag("LoadedAt").over(Window.partitionBy("ID").orderBy("LoadedAt"))
+    marked = results.select("ID", "LoadedAt", F.struct("Result", "Usability").alias("_values"),
+                            (before.isNull() | (before < F.col("LoadedAt"))).alias("_new"))
+    per_id = marked.groupBy("ID").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("_new").alias("n_versions"),
+        F.min("_values").alias("_least"), F.max("_values").alias("_most"),
+        F.min("LoadedAt").alias("first_loaded"), F.max("LoadedAt").alias("last_loaded"),
     )
     return per_id.filter(F.col("n_rows") > 1).select(
         "ID", "n_rows", "n_versions", (F.col("n_rows") - F.col("n_versions")).alias("n_exact_repeats"),
-        (F.col("_values") > 1).alias("changed"), "first_loaded", "last_loaded",
+        (~F.col("_least").eqNullSafe(F.col("_most"))).alias("changed"), "first_loaded", "last_loaded",
     )
 
 

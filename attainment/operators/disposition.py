@@ -15,10 +15,10 @@ from attainment.operators.tagging import tag_seasons
 from attainment.rules import Rules
 
 
-def individual_use(period: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def individual_use(period: DataFrame, rules: Rules = Rules(), key_bound: int | None = None) -> DataFrame:
     """Results that pass the IS gate, and whether some pairing of theirs has a limit."""
     limit = individual_limit(F.col("bact_season"), F.col("SiteType"), F.col("ORW"), rules)
-    gated = gate_individual(tag_seasons(period, rules), rules)
+    gated = gate_individual(tag_seasons(period, rules), rules, key_bound=key_bound)
     return gated.groupBy("ID").agg(F.bool_or(limit.isNotNull()).alias("_limited"))
 
 
@@ -30,14 +30,19 @@ def geomean_use(period: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return used.groupBy("ID").agg(F.lit(True).alias("_in_window"))
 
 
-def dispositions(current: DataFrame, sites: DataFrame, units: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """One row per current result with the first reason that keeps it out, or ASSESSED."""
+def dispositions(current: DataFrame, sites: DataFrame, units: DataFrame, rules: Rules = Rules(),
+                 key_bound: int | None = None) -> DataFrame:
+    """One row per current result with the first reason that keeps it out, or ASSESSED.
+
+    `key_bound` bounds the (unit, season instance) keys of the IS gate.
+    """
     period = within_period(extract_samples(current, sites, units, rules), rules)
     known_sites = sites.select("StationID").distinct().withColumn("_site", F.lit(True))
     known_units = units.select("StationID").distinct().withColumn("_unit", F.lit(True))
     traced = with_sample_date(current).select("ID", "StationID", "Parameter", "Usability", "Result", "_date")
     traced = join_lookup(join_lookup(traced, known_sites, "StationID", "left"), known_units, "StationID", "left")
-    traced = traced.join(individual_use(period, rules), "ID", "left").join(geomean_use(period, rules), "ID", "left")
+    traced = traced.join(individual_use(period, rules, key_bound), "ID", "left").join(
+        geomean_use(period, rules), "ID", "left")
     used_is, used_gm = (F.coalesce(F.col(c), F.lit(False)) for c in ("_limited", "_in_window"))
     reason = (
         F.when(~F.col("Parameter").eqNullSafe(rules.parameter), "OTHER_PARAMETER")

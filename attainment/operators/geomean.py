@@ -26,6 +26,8 @@ from attainment.operators.tagging import PAIRING_KEY, pairing_text
 from attainment.rules import ATTAIN, FAIL, Rules
 
 DATE = "CollectionDate"
+# Rows of one pairing that a task handles together where a mean covers a fixed number of rows.
+CHUNK_ROWS = 100_000
 
 
 def _tiebreak(order: Sequence[Column] | None) -> list[Column]:
@@ -88,10 +90,12 @@ def _range_sums(daily: DataFrame, keys: Sequence[str], rules: Rules) -> DataFram
 
 
 def _windowed_days(daily: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
-    """Range sums plus running position and the previous sample days per day."""
+    """Range sums plus running sums before each day and the previous sample days."""
     order = Window.partitionBy(*keys).orderBy("_day")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    days = _range_sums(daily, keys, rules).withColumn("_cb", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    running = {"_cb": "_n", "_bz": "_dn_zero", "_bp": "_dn_pos", "_bl": "_dsum_log"}
+    days = _range_sums(daily, keys, rules).withColumns(
+        {name: F.coalesce(F.sum(part).over(before), F.lit(0)) for name, part in running.items()})
     back = rules.gm_dense_samples - 1
     lags = []
     for i in range(1, back + 1):
@@ -143,25 +147,19 @@ def rolling_geomean(spans: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def fixed_rolling_geomean(spans: DataFrame, rules: Rules = Rules(), scope: Sequence[str] = ()) -> DataFrame:
     """Adds `roll_geo_5`: the mean of exactly this row and the four before it.
 
-    Each row contributes its parts to the five positions it belongs to, and
-    the parts are summed per (pairing, position): no whole-pairing window.
+    Positions are cut into chunks, so a busy pairing is spread over many
+    tasks; the last four rows of a chunk also go to the next one.
     """
-    keys = [*scope, "bact_pairing"]
     back = rules.gm_dense_samples - 1
-    position = F.col("_cb") + F.col("_r")
-    value = F.col("ResultValue")
-    spread = spans.select(
-        *keys,
-        F.explode(F.sequence(position, position + back)).alias("_target"),
-        zero_flag(value).alias("_z"), positive_flag(value).alias("_p"), positive_log(value).alias("_l"),
-    )
-    windows = spread.groupBy(*keys, "_target").agg(
-        F.sum("_z").alias("_fz"), F.sum("_p").alias("_fp"), F.sum("_l").alias("_fl")
-    )
-    with_pos = spans.withColumn("_target", position)
-    joined = with_pos.join(windows, [*keys, "_target"], "left")
-    mean = from_parts(F.col("_fz"), F.col("_fp"), F.col("_fl"), rules.round_digits)
-    return joined.withColumn("roll_geo_5", F.when(F.col("lag") <= rules.gm_window_days, mean))
+    position, value = F.col("_position"), F.col("ResultValue")
+    own = F.floor(position / CHUNK_ROWS)
+    placed = spans.withColumn("_position", F.col("_cb") + F.col("_r")).withColumn(
+        "_chunk", F.explode(F.sequence(own, F.floor((position + back) / CHUNK_ROWS))))
+    latest = Window.partitionBy(*scope, "bact_pairing", "_chunk").orderBy("_position").rowsBetween(-back, 0)
+    mean = from_parts(F.sum(zero_flag(value)).over(latest), F.sum(positive_flag(value)).over(latest),
+                      F.sum(positive_log(value)).over(latest), rules.round_digits)
+    rolled = placed.withColumn("roll_geo_5", F.when(F.col("lag") <= rules.gm_window_days, mean))
+    return rolled.filter(F.col("_chunk") == own)
 
 
 def literal_rolling_geomean(spans: DataFrame, rules: Rules, scope: Sequence[str] = (),
@@ -182,17 +180,9 @@ def literal_rolling_geomean(spans: DataFrame, rules: Rules, scope: Sequence[str]
     widths = per_day.withColumn("_day", _day_number()).select(
         *scope, DATE, F.sum("_all").over(scope_order.rangeBetween(-rules.gm_window_days, 0)).alias("_width")
     )
-    day_order = Window.partitionBy(*keys).orderBy(DATE).rowsBetween(Window.unboundedPreceding, -1)
-    day_prefix = daily_parts(spans, keys).select(
-        *keys, DATE,
-        F.coalesce(F.sum("_dn_zero").over(day_order), F.lit(0)).alias("_bz"),
-        F.coalesce(F.sum("_dn_pos").over(day_order), F.lit(0)).alias("_bp"),
-        F.coalesce(F.sum("_dsum_log").over(day_order), F.lit(0.0)).alias("_bl"),
-    )
     in_day = Window.partitionBy(*keys, DATE).orderBy(*_tiebreak(tiebreak)).rowsBetween(Window.unboundedPreceding, 0)
     prefixed = (
-        spans.join(day_prefix, [*keys, DATE], "inner")
-        .withColumn("_pz", F.col("_bz") + F.sum(zero_flag(value)).over(in_day))
+        spans.withColumn("_pz", F.col("_bz") + F.sum(zero_flag(value)).over(in_day))
         .withColumn("_pp", F.col("_bp") + F.sum(positive_flag(value)).over(in_day))
         .withColumn("_pl", F.col("_bl") + F.sum(positive_log(value)).over(in_day))
         .withColumn("_pos", F.col("_cb") + F.col("_r"))

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest derived key set, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest derived key set, in rows of a few short codes (about 100 bytes each), shipped whole to every task.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def bounded_broadcast(small: DataFrame, row_bound: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

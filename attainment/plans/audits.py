@@ -98,7 +98,7 @@ def sample_disposition(spark: SparkSession, base: str) -> DataFrame:
     """Whether each current result is used by a method, or the first reason why not."""
     inputs = Inputs(spark, base)
     current = latest_versions(inputs.results.select(*RESULT_FIELDS, "LoadedAt"))
-    return dispositions(current, inputs.sites, inputs.units, inputs.rules)
+    return dispositions(current, inputs.sites, inputs.units, inputs.rules, inputs.instance_key_bound)
 
 
 def legacy_migration_check(spark: SparkSession, base: str) -> DataFrame:

@@ -20,14 +20,12 @@ from attainment.sources.versioned import VersionedBuckets
 from attainment.sources.workspace import ensure_checkpoint_dir, run_dir
 
 CYCLE_SCOPE = ("cycle",)
-# Calendar years one period of record may touch (five-year periods span six).
-MAX_YEARS_PER_PERIOD = 8
 
 
 def write_reports(final: DataFrame, is_summary: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write the assessments and IS summary reports; return them as read back."""
-    assessments = write_csv_checked(final, f"{folder}/verdicts")
-    summary_back = write_csv_checked(is_summary, f"{folder}/is_summary")
+    """Write the assessments and IS summary reports in key order; return them as read back."""
+    assessments = write_csv_checked(final.orderBy(*vd.VERDICT_KEY), f"{folder}/verdicts")
+    summary_back = write_csv_checked(is_summary.orderBy("bact_pairing"), f"{folder}/is_summary")
     return assessments, summary_back
 
 
@@ -82,26 +80,31 @@ def legacy_cycle_assessment(spark: SparkSession, base: str) -> DataFrame:
     return final
 
 
-def cycle_samples(samples: DataFrame, cycles: DataFrame, cycle_bound: int) -> DataFrame:
+def period_years(cycles: DataFrame) -> int:
+    """Calendar years that the cycles' periods touch, each cycle counted on its own."""
+    return cycles.agg(F.sum(F.year("por_end") - F.year("por_start") + 1)).first()[0] or 0
+
+
+def cycle_samples(samples: DataFrame, cycles: DataFrame) -> DataFrame:
     """Each dated sample once per cycle whose period holds it.
 
     Cycles are expanded to (cycle, year) rows and joined on the sample's year,
-    an equi-join against a table of at most cycles x years rows, then the
-    period is checked exactly.
+    an equi-join against one row per cycle and year, then the period is
+    checked exactly.
     """
     years = cycles.select(
         "cycle", "por_start", "por_end", F.explode(F.sequence(F.year("por_start"), F.year("por_end"))).alias("_year")
     )
-    years = bounded_broadcast(years, cycle_bound * MAX_YEARS_PER_PERIOD)
+    years = bounded_broadcast(years, period_years(cycles))
     dated = smp.parse_dates(samples).filter(F.col("CollectionDate").isNotNull())
     joined = dated.join(years, F.year(dated["CollectionDate"]) == years["_year"])
     return joined.filter(F.col("CollectionDate").between(F.col("por_start"), F.col("por_end"))).drop("_year")
 
 
-def all_cycle_verdicts(inputs: Inputs, cycles: DataFrame, cycle_bound: int) -> DataFrame:
+def all_cycle_verdicts(inputs: Inputs, cycles: DataFrame) -> DataFrame:
     """Final verdicts of every cycle as one job, the cycle as a leading key."""
     rules = inputs.rules
-    rows = cycle_samples(inputs.samples, cycles, cycle_bound)
+    rows = cycle_samples(inputs.samples, cycles)
     base_year = F.year("por_start")
     tagged = tag_seasons(rows, rules, base_year=base_year)
     tagged_gm = tag_seasons(rows, rules, small_watershed_override=False, with_instance=False)
@@ -123,7 +126,7 @@ def rerun_cycle(spark: SparkSession, base: str, cycle: str, path: str) -> DataFr
     """Recompute one cycle and replace only its rows in the verdict table."""
     inputs = Inputs(spark, base)
     cycles = inputs.table("assessment_cycles").filter(F.col("cycle") == cycle)
-    write_cycle_verdicts(all_cycle_verdicts(inputs, cycles, cycles.count()), path, [cycle])
+    write_cycle_verdicts(all_cycle_verdicts(inputs, cycles), path, [cycle])
     return read_cycle_verdicts(spark, path)
 
 
@@ -132,7 +135,7 @@ def multi_cycle_assessment(spark: SparkSession, base: str) -> DataFrame:
     inputs = Inputs(spark, base)
     cycles = inputs.table("assessment_cycles")
     path = run_dir(spark, "cycle_verdicts")
-    write_cycle_verdicts(all_cycle_verdicts(inputs, cycles, cycles.count()), path)
+    write_cycle_verdicts(all_cycle_verdicts(inputs, cycles), path)
     return read_cycle_verdicts(spark, path)
 
 
@@ -140,7 +143,7 @@ def cycle_verdict_history(spark: SparkSession, base: str) -> DataFrame:
     """Verdict changes of each pairing and method between successive cycles."""
     inputs = Inputs(spark, base)
     cycles = inputs.table("assessment_cycles")
-    return vd.verdict_history(all_cycle_verdicts(inputs, cycles, cycles.count()))
+    return vd.verdict_history(all_cycle_verdicts(inputs, cycles))
 
 
 def review_extract_export(spark: SparkSession, base: str) -> DataFrame:

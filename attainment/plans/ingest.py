@@ -14,7 +14,7 @@ from attainment.operators.tagging import season_calendar as calendar
 from attainment.plans.inputs import Inputs
 from attainment.sources.results_table import CurrentResultsTable
 from attainment.sources.tables import read_table
-from attainment.sources.workspace import ensure_checkpoint_dir, run_dir
+from attainment.sources.workspace import run_dir
 
 RESULT_COLUMNS = ("ID", "StationID", "DateSampled", "Parameter", "Result", "Qualifier", "Unit", "Usability",
                   "LoadedAt", "Comments")
@@ -71,27 +71,24 @@ SNAPSHOT_COLUMNS = ("ID", "StationID", "SampleDate", "Parameter", "Result", "Qua
                     "LoadedAt", "Comments")
 
 
-def load_snapshot(results: DataFrame, folder: str) -> tuple[str, str]:
-    """Write typed current results and quarantined rows; return both paths.
+OUTCOME, ACCEPTED, BAD_DATE = "outcome", "accepted", "bad_date"
 
-    The deduplicated rows are checkpointed once, so the two writes do not
-    repeat the shuffle on ID.
+
+def load_snapshot(results: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write typed current results and quarantined rows; return both as read back.
+
+    One write sends every row to the subfolder of its outcome, each a table of its own.
     """
-    current = latest_versions(results).withColumn("SampleDate", parse_sample_date(F.col("DateSampled")))
-    current = current.withColumn("Result", smp.nan_to_null("Result")).checkpoint(eager=True)
-    typed_path, quarantine_path = f"{folder}/current_results", f"{folder}/quarantine"
-    current.filter(F.col("SampleDate").isNotNull()).select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(
-        typed_path
-    )
-    current.filter(F.col("SampleDate").isNull()).select(
-        *RESULT_COLUMNS, F.lit("bad_date").alias("reason")
-    ).write.mode("overwrite").parquet(quarantine_path)
-    return typed_path, quarantine_path
+    current = latest_versions(results).withColumns({
+        "SampleDate": parse_sample_date(F.col("DateSampled")), "Result": smp.nan_to_null("Result")})
+    sorted_out = current.withColumn(OUTCOME, F.when(F.col("SampleDate").isNull(), BAD_DATE).otherwise(ACCEPTED))
+    sorted_out.write.partitionBy(OUTCOME).parquet(folder)
+    written = results.sparkSession.read.schema(sorted_out.schema).parquet(folder)
+    typed = written.filter(F.col(OUTCOME) == ACCEPTED).select(*SNAPSHOT_COLUMNS)
+    return typed, written.filter(F.col(OUTCOME) == BAD_DATE).select(*RESULT_COLUMNS, F.col(OUTCOME).alias("reason"))
 
 
 def results_snapshot_load(spark: SparkSession, base: str) -> DataFrame:
     """Typed, validated current results; unreadable dates go to quarantine."""
-    ensure_checkpoint_dir(spark)
-    results = read_table(spark, base, "merged_data")
-    typed_path, _ = load_snapshot(results, run_dir(spark, "snapshot"))
-    return spark.read.parquet(typed_path)
+    typed, _ = load_snapshot(read_table(spark, base, "merged_data"), run_dir(spark, "snapshot"))
+    return typed

@@ -12,10 +12,6 @@ from attainment.operators.tagging import tag_seasons
 from attainment.rules import Rules
 from attainment.sources.tables import read_legacy, read_table
 
-# Season instances in one period of record: five primary and six secondary
-# seasons for a five-year period, with room for longer periods.
-MAX_INSTANCES_PER_PERIOD = 16
-
 
 class Inputs:
     """Lazily built inputs of one job over the tables in `base`."""
@@ -52,8 +48,9 @@ class Inputs:
 
     @property
     def instance_key_bound(self) -> int:
-        """Proven bound on (unit, season instance) keys."""
-        return self.unit_rows * MAX_INSTANCES_PER_PERIOD
+        """Proven bound on (unit, season instance) keys: each calendar year touches at most three instances."""
+        years = self.rules.por_end.year - self.rules.por_start.year + 1
+        return self.unit_rows * 3 * years
 
     @cached_property
     def usable_current(self) -> DataFrame:

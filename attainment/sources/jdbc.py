@@ -29,10 +29,16 @@ def _quote(text: str) -> str:
 
 
 def usable_results_query(rules: Rules = Rules(), table: str = "Merged_data") -> str:
-    """SQL selecting usable results of the assessed parameter."""
+    """SQL selecting current results that are usable results of the assessed parameter.
+
+    The latest version of each ID is chosen before the filter, so a result that
+    was rejected later does not come back in its older version.
+    """
+    fields = "ID, StationID, DateSampled, Parameter, Result, Usability, LoadedAt"
+    ranked = f"SELECT {fields}, ROW_NUMBER() OVER (PARTITION BY ID ORDER BY LoadedAt DESC) AS version_rank FROM {table}"
     return (
-        f"SELECT ID, StationID, DateSampled, Parameter, Result, Usability, LoadedAt FROM {table} "
-        f"WHERE Usability = {_quote(rules.usable)} AND Parameter = {_quote(rules.parameter)}"
+        f"SELECT {fields} FROM ({ranked}) versions WHERE version_rank = 1 "
+        f"AND Usability = {_quote(rules.usable)} AND Parameter = {_quote(rules.parameter)}"
     )
 
 
