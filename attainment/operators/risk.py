@@ -57,22 +57,18 @@ def split_by_date(samples: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataF
     return samples.filter(before), samples.filter(~before)
 
 
-def fit_risk_model(train: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    """Fit on `train`; the features are cached while the solver iterates over them."""
+def fit_risk_model(train: DataFrame, folder: str, reg_param: float = 0.01) -> PipelineModel:
+    """Fit on `train`, save the model to a new folder and return it as read back.
+
+    A freshly fitted model keeps its training summary, and with it the session and whatever is
+    registered there, which tasks cannot receive; the saved one holds only what scoring needs.
+    The features are cached while the solver iterates over them.
+    """
     cached = train.persist()
     try:
-        return risk_pipeline(reg_param).fit(cached)
+        risk_pipeline(reg_param).fit(cached).write().save(folder)
     finally:
         cached.unpersist()
-
-
-def reloaded(model: PipelineModel, folder: str) -> PipelineModel:
-    """The model saved to a new folder and read back.
-
-    A fitted model keeps its training summary, and with it the session and whatever is
-    registered there; the saved one holds only what scoring needs.
-    """
-    model.write().save(folder)
     return PipelineModel.load(folder)
 
 

@@ -19,5 +19,5 @@ def exceedance_risk_model(spark: SparkSession, base: str) -> DataFrame:
     inputs = Inputs(spark, base)
     samples = risk.labelled_samples(inputs.tagged, inputs.rules)
     train, test = risk.split_by_date(samples, HOLDOUT_START)
-    model = risk.reloaded(risk.fit_risk_model(train), run_dir(spark, "risk_model"))
+    model = risk.fit_risk_model(train, run_dir(spark, "risk_model"))
     return risk.risk_by_station_season(model, train, test)

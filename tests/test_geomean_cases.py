@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from attainment.operators import geomean as gm
 from attainment.rules import Rules
-from tests.cases import on_days, samples, tagged_gm
+from tests.cases import on_days, samples, tagged_gm, weekly
 
 JUNE1 = dt.date(2021, 6, 1)
 DAYS = (0, 7, 14, 21, 30)
@@ -97,3 +97,14 @@ def test_mean_lies_within_window_range(spark):
     for mean in means(df, INTENDED):
         assert min(values) <= mean <= max(values)
     assert spans.count() == len(values)
+
+
+def test_fixed_mean_is_the_same_in_small_chunks(spark, monkeypatch):
+    df = tagged_gm(samples(spark, weekly(JUNE1, [1, 10, 100, 50, 0, 3, 20, 7, 9, 400, 8, 60], step=2), site_type="LAKES"), Rules())
+    spans = gm.span_rows(gm.geomean_samples(df))
+    found = []
+    for rows in (100_000, 5, 2):
+        monkeypatch.setattr(gm, "CHUNK_ROWS", rows)
+        found.append(sorted((r.ID, r.roll_geo_5) for r in gm.fixed_rolling_geomean(spans).collect()))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 12
+    assert found[0][4][1] == 0.0 and found[0][-1][1] is not None

@@ -8,11 +8,11 @@ from attainment.plans.model import HOLDOUT_START, exceedance_risk_model
 from attainment.sources.reports import write_csv_checked
 
 
-def test_held_out_ranking(spark, data_root):
+def test_held_out_ranking(spark, data_root, scratch_dir):
     inputs = Inputs(spark, os.path.join(data_root, "sf0.01"))
     samples = risk.labelled_samples(inputs.tagged, inputs.rules)
     train, test = risk.split_by_date(samples, HOLDOUT_START)
-    model = risk.fit_risk_model(train)
+    model = risk.fit_risk_model(train, f"{scratch_dir}/model")
     assert risk.held_out_auc(model, test) > 0.7
     chances = [r.chance for r in risk.score(model, test).select("chance").collect()]
     assert chances and all(0.0 <= c <= 1.0 for c in chances)
