@@ -5,10 +5,11 @@ aligned, one after the other, into a wrapper: a union-free regular expression
 over tags.  Where the pages agree the wrapper keeps the tag or text; runs of
 alike elements become a repeated group, elements that some pages lack become
 optional, and differing texts become a slot.  The wrapper then tells what the
-main text is: the slots and texts of the article element, or, where no page
-has one, of the smallest element that holds most of the text that changes from
-page to page.  Menus, adverts, forms, comments and the like are known by tag,
-role or class, and texts that repeat on every page are the template's own.
+main text is: the slots and texts of the article elements, or, without such, of
+the smallest element that holds most of the text that changes from
+page to page.  An article or main element is taken only if enough of that text
+is in it.  Menus, adverts, forms, comments and the like are known by tag, role
+or class, and texts that stand in one place on every page are the template's own.
 
 Defined cases: null and empty pages have the text ''; copies of a page are
 extracted alike; pages without a host in their url form one host; a page that
@@ -20,8 +21,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -30,6 +33,9 @@ from pyspark.sql import functions as F
 
 SAMPLE_PAGES = 12
 MAIN_SHARE = 0.6  # of the changing text, in the element taken as the main one
+ARTICLE_SHARE = 0.25  # of the changing text, in elements marked as articles, to take them instead
+FIXED_SHARE = 0.9  # of the pages that have a text in the same place, to take it for the template's
+FIXED_PAGES, FIXED_ARTICLES = 3, 8  # pages needed to tell that, outside and inside articles
 
 RAW = "script|style|noscript|template|iframe|textarea|title|svg|math|object|canvas|audio|video|select|button"
 PIECES = re.compile(rf"(?s)<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*?(?:/>|>.*?(?:</\1\s*>|\Z))|<[!?][^>]*>"
@@ -58,7 +64,7 @@ class Node:
     side: bool = False
     children: list[Node] = field(default_factory=list)
     text: str | None = None  # None: a slot, or an element
-    length: int = 0  # characters of text in slots, over all pages merged
+    length: int = 0  # characters of text that is not the template's, over all pages merged
     optional: bool = False
     repeated: bool = False
 
@@ -71,8 +77,9 @@ def _element(tag: str, attributes: str, parents: list[Node]) -> Node:
             or "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "")
             or tag not in ("html", "body", "main") and bool(names and SIDE_NAMES.search(names)))
     kind = "main" if found.get("role", "").lower() == "main" else tag
-    # Numbers in names count the element, not its kind.
-    return Node(".".join([kind, *sorted(re.sub(r"\d+", "", found.get("class", "")).split())]), side)
+    # Numbers in names count the element, not its kind; names of whole pages and articles tell their topic.
+    names = "" if kind in ("html", "body", "main", "article") else re.sub(r"\d+", "", found.get("class", ""))
+    return Node(".".join([kind, *sorted(names.split())]), side)
 
 
 def parse(html: str) -> Node:
@@ -159,20 +166,39 @@ def _align(a: list[Node], b: list[Node]) -> list[Node]:
     return _group(out)
 
 
-def _prepared(node: Node) -> Node:
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _key(path: str, text: str) -> int:
+    """A text in its place; odd inside articles."""
+    return _hash(f"{path}\n{text}") & ~1 | ("/article" in path or "/main" in path)
+
+
+def _texts(node: Node, path: str = "") -> Iterator[tuple[int, str]]:
+    """Key and text of each block that is not beside the main text."""
+    for child in node.children:
+        if child.name == "#":
+            if text := _clean(child.text):
+                yield _key(path, text), text
+        elif not child.side:
+            yield from _texts(child, f"{path}/{child.name}")
+
+
+def _prepared(node: Node, fixed: Collection[int], path: str = "") -> Node:
     """A page tree as the wrapper of one page: white space dropped, repeats grouped."""
     if node.name == "#":
         text = _clean(node.text)
-        return Node("#", text=text, length=len(text))
-    children = [_prepared(c) for c in node.children]
+        return Node("#", text=text, length=0 if fixed and _key(path, text) in fixed else len(text))
+    children = [_prepared(c, fixed, path if c.name == "#" else f"{path}/{c.name}") for c in node.children]
     return Node(node.name, node.side, _group([c for c in children if c.name != "#" or c.text]))
 
 
-def infer(pages: list[str]) -> Node:
-    """The wrapper of some pages of one host."""
-    wrapper = _prepared(parse(pages[0]))
+def infer(pages: list[str], fixed: Collection[int] = ()) -> Node:
+    """The wrapper of some pages of one host, `fixed` being the keys of its template's texts."""
+    wrapper = _prepared(parse(pages[0]), fixed)
     for page in pages[1:]:
-        wrapper = _merge(wrapper, _prepared(parse(page)))
+        wrapper = _merge(wrapper, _prepared(parse(page), fixed))
     return wrapper
 
 
@@ -186,62 +212,50 @@ def _is_article(node: Node) -> bool:
     return node.name.split(".")[0] in ("article", "main") and not node.side
 
 
-def reading_plan(wrapper: Node, pages: int) -> dict:
-    """Where the main text is: the path of names to its element (empty if marked as an article), and
-    the texts outside articles that all pages share."""
-    fixed: set[str] = set()
+def _changing(node: Node) -> int:
+    """Characters of changing text in a wrapper's node."""
+    return 0 if node.side else node.length if node.name == "#" else sum(map(_changing, node.children))
 
-    def changing(node: Node) -> int:
-        if node.side:
-            return 0
-        if node.name == "#":
-            if node.text is not None and pages > 2:
-                fixed.add(node.text)
-                return 0
-            return node.length
-        return sum(map(changing, node.children))
 
-    def has_article(node: Node) -> bool:
-        return not node.side and (_is_article(node) or any(map(has_article, node.children)))
-
-    if has_article(wrapper):
-        return {"path": [], "fixed": []}
-    total, path, node = changing(wrapper), [], wrapper
-    while inner := next((c for c in node.children if c.name != "#" and not c.repeated and changing(c) >= MAIN_SHARE * max(total, 1)), None):
-        path.append(inner.name)
-        node = inner
-    return {"path": path, "fixed": sorted(fixed)}
+def _articles(node: Node, path: str = "") -> Iterator[tuple[str, Node]]:
+    """Path and node of the elements marked as articles; a main element gives way to articles that hold most of it."""
+    for child in node.children:
+        if child.name == "#" or child.side:
+            continue
+        place = f"{path}/{child.name}"
+        inner = [] if child.name == "article" else list(_articles(child, place))
+        if _is_article(child) and sum(_changing(n) for _, n in inner) < MAIN_SHARE * max(_changing(child), 1):
+            yield place, child
+        else:
+            yield from inner
 
 
-def _blocks(node: Node, fixed: set[str]) -> Iterator[str]:
-    for child in node.children:
-        if child.name == "#":
-            text = _clean(child.text)
-            if text and text not in fixed:
-                yield text
-        elif not child.side:
-            yield from _blocks(child, fixed)
+def main_regions(wrapper: Node) -> list[str]:
+    """Paths of names to the elements that hold the main text."""
+    total, articles = _changing(wrapper), list(_articles(wrapper))
+    if articles and sum(_changing(node) for _, node in articles) >= ARTICLE_SHARE * total:
+        return sorted({path for path, _ in articles})
+    path, node = "", wrapper
+    while inner := next((c for c in node.children if c.name != "#" and not c.repeated and _changing(c) >= MAIN_SHARE * max(total, 1)
+                         and sum(c.name == other.name for other in node.children) == 1), None):
+        path, node = f"{path}/{inner.name}", inner
+    return [path]
 
 
-def _articles(node: Node) -> Iterator[Node]:
-    for child in node.children:
-        if _is_article(child):
-            yield from (list(_articles(child)) if child.name.startswith("main") else []) or [child]
-        elif not child.side:
-            yield from _articles(child)
+def _found(node: Node, regions: Collection[str], path: str = "") -> Iterator[tuple[str, Node]]:
+    if path in regions:
+        yield path, node
+    else:
+        for child in node.children:
+            if child.name != "#" and not child.side:
+                yield from _found(child, regions, f"{path}/{child.name}")
 
 
-def extract(html: str, plan: dict) -> str:
+def extract(html: str, regions: Collection[str], fixed: Collection[int]) -> str:
     """The main text of a page: its blocks in order, joined by one space."""
     page = parse(html)
-    if articles := list(_articles(page)):
-        return " ".join(text for article in articles for text in _blocks(article, set()))
-    node = page
-    for name in plan["path"]:
-        node = next((c for c in node.children if c.name == name), None)
-        if node is None:
-            return " ".join(_blocks(page, set(plan["fixed"])))
-    return " ".join(_blocks(node, set(plan["fixed"])))
+    found = list(_found(page, regions)) or list(_found(page, main_regions(_prepared(page, fixed))))
+    return " ".join(text for path, node in found for key, text in _texts(node, path) if key not in fixed)
 
 
 def host_plans(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
@@ -252,7 +266,10 @@ def host_plans(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
 
     def planned(table: pa.Table) -> pa.Table:
         html = table.sort_by("_n")["html"].to_pylist()
-        return pa.table({"host": table["host"][:1], "plan": [json.dumps(reading_plan(infer(html), len(html)))]})
+        held = Counter(key for page in html for key in {key for key, _ in _texts(parse(page))})
+        fixed = [k for k, n in held.items() if n >= max(FIXED_SHARE * len(html), FIXED_ARTICLES if k & 1 else FIXED_PAGES)]
+        plan = {"regions": main_regions(infer(html, set(fixed))), "fixed": sorted(fixed)}
+        return pa.table({"host": table["host"][:1], "plan": [json.dumps(plan)]})
 
     return sample.groupBy("host").applyInArrow(planned, "host string, plan string")
 
@@ -264,13 +281,14 @@ def extract_pages(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFra
                         F.col("html").cast("string").alias("html")).withColumn("host", host)
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plans: dict[str | None, dict] = {None: {"path": [], "fixed": []}}
+        plans: dict[str | None, tuple[set[str], set[int]]] = {None: (set(), set())}
         for batch in batches:
             texts = []
             for html, plan in zip(batch["html"].to_pylist(), batch["plan"].to_pylist()):
                 if plan not in plans:
-                    plans[plan] = json.loads(plan)
-                texts.append(extract(html, plans[plan]) if html else "")
+                    read = json.loads(plan)
+                    plans[plan] = set(read["regions"]), set(read["fixed"])
+                texts.append(extract(html, *plans[plan]) if html else "")
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     return (rows.join(host_plans(rows, sample_pages), "host", "left").select("page_id", "url", "html", "plan")

@@ -285,6 +285,19 @@ def test_wrappers(spark):
     assert "(<p>#</>)+" in wrappers.expression(tree)
 
 
+def test_wrappers_choose_the_main_region_on_every_page(spark):
+    # Pages made up for the test: a host with and without article elements, and one whose only article is a short teaser.
+    menu, end = "<body><div class='x'>Our site</div>", "<div class='z'>Call us</div>"
+    pages = [(i, "https://a.example/", f"{menu}<article><p>Story {i} is told here</p></article>{end}") for i in range(9)]
+    pages += [(i, "https://a.example/", f"{menu}<div class='y'><p>Note {i} is written here</p></div>{end}") for i in range(9, 12)]
+    pages += [(i, "https://b.example/", f"{menu}<article>Tip {i}</article><div class='y'><p>{f'Report {i} goes on. ' * 9}</p></div>{end}")
+              for i in range(12, 16)]
+    found = {r.page_id: r.text for r in wrappers.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Story 3 is told here"
+    assert found[10] == "Note 10 is written here"
+    assert found[13] == " ".join(["Report 13 goes on."] * 9)
+
+
 def test_empty_tables(spark, odd):
     none = odd.limit(0)
     bench, labels = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "doc_id long, quality int, toxic int")
