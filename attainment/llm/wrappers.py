@@ -1,7 +1,8 @@
 """Extract the main text of web pages with wrappers inferred per host.
 
-Pages of one host come from few templates.  Up to `SAMPLE_PAGES` of them are
-aligned, one after the other, into a wrapper: a union-free regular expression
+Pages of one host come from few templates, told apart by the containers they
+use.  Up to `SAMPLE_PAGES` different pages of each template are aligned, one
+after the other, into a wrapper: a union-free regular expression
 over tags.  Where the pages agree the wrapper keeps the tag or text; runs of
 alike elements become a repeated group, elements that some pages lack become
 optional, and differing texts become a slot.  The wrapper then tells what the
@@ -9,11 +10,12 @@ main text is: the slots and texts of the article elements, or, without such, of
 the smallest element that holds most of the text that changes from
 page to page.  An article or main element is taken only if enough of that text
 is in it.  Menus, adverts, forms, comments and the like are known by tag, role
-or class, and texts that stand in one place on every page are the template's own.
+or class.  Texts that stand in one place on nearly every page are the template's
+own; that is counted over all different pages, not only the aligned ones.
 
 Defined cases: null and empty pages have the text ''; copies of a page are
 extracted alike; pages without a host in their url form one host; a page that
-its host's wrapper doesn't cover is read by its own structure.  Only
+its template's wrapper doesn't cover is read by its own structure.  Only
 `page_id`, `url` and `html` are read.
 """
 
@@ -21,17 +23,21 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from attainment.operators.joins import bounded_broadcast
+from attainment.sources.workspace import ensure_checkpoint_dir
+
 SAMPLE_PAGES = 12
+SAMPLE_PARTS = 64
+SMALL_ROWS = 50_000  # wrappers sent whole to every task, so that the pages stay where they are
 MAIN_SHARE = 0.6  # of the changing text, in the element taken as the main one
 ARTICLE_SHARE = 0.25  # of the changing text, in elements marked as articles, to take them instead
 FIXED_SHARE = 0.9  # of the pages that have a text in the same place, to take it for the template's
@@ -258,27 +264,69 @@ def extract(html: str, regions: Collection[str], fixed: Collection[int]) -> str:
     return " ".join(text for path, node in found for key, text in _texts(node, path) if key not in fixed)
 
 
-def host_plans(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """host and plan (JSON), inferred from the pages of each host that come first by hash."""
-    first = Window.partitionBy("host").orderBy(F.xxhash64("page_id", "html"))
-    sample = (pages.filter("html IS NOT NULL").withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= sample_pages)
-              .select("host", "_n", "html"))
+def template(html: Column) -> Column:
+    """A hash of the kinds of containers on a page, which pages of one template share."""
+    tags = F.regexp_extract_all(html, F.lit(r"(?i)<(?:article|main|section|div)(?=[\s>/])[^>]*+"), F.lit(0))
+    names = F.transform(tags, lambda tag: F.lower(F.regexp_replace(F.regexp_replace(
+        tag, r"""(?is)^<(\w+)(?:.*?\sclass\s*=\s*["']?([^"'>]*+))?.*+$""", "$1 $2"), "[0-9]+", "")))
+    return F.xxhash64(F.array_sort(F.array_distinct(F.filter(names, lambda name: ~name.rlike(SIDE_NAMES.pattern)))))
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of each page's texts, and their hash: pages that differ only beside the text are copies."""
+    for batch in batches:
+        keys = [[key for key, _ in _texts(parse(html))] for html in batch["html"].to_pylist()]
+        pages = pa.array([_hash(repr(k)) for k in keys], pa.int64())
+        texts = pa.array([sorted(set(k)) for k in keys], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch["host"], batch["_template"], batch["_copy"], pages, texts],
+                                         ["host", "_template", "_copy", "_page", "_texts"])
+
+
+def template_texts(distinct: DataFrame) -> DataFrame:
+    """host, _template and the keys of the texts that belong to the template, counted over all distinct pages.
+
+    A text is the template's if nearly all its pages have it in one place, and enough pages tell so: those of this
+    template, of another one of the host, or of the whole host.
+    """
+    sizes = distinct.groupBy("host", "_template").agg(F.count(F.lit(1)).alias("_pages"))
+    hosts = sizes.groupBy("host").agg(F.sum("_pages").alias("_host_pages"))
+    needed = F.when(F.col("_text") % 2 == 0, FIXED_PAGES).otherwise(FIXED_ARTICLES)
+    common = (distinct.select("host", "_template", F.explode("_texts").alias("_text"))
+              .groupBy("host", "_template", "_text").agg(F.count(F.lit(1)).alias("_held"))
+              .join(sizes, ["host", "_template"]).filter(F.col("_held") >= FIXED_SHARE * F.col("_pages")))
+    told = (common.groupBy("host", "_text").agg(F.max("_held").alias("_most"), F.sum("_held").alias("_all")).join(hosts, "host")
+            .filter((F.col("_most") >= needed) | (F.col("_all") >= F.greatest(needed, FIXED_SHARE * F.col("_host_pages")))))
+    return common.join(told, ["host", "_text"], "left_semi").groupBy("host", "_template").agg(F.sort_array(F.collect_list("_text")).alias("fixed"))
+
+
+def template_plans(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
+    """host, _template and plan (JSON), the wrapper being inferred from distinct pages that come first by hash."""
+    ensure_checkpoint_dir(pages.sparkSession)
+    full = pages.filter("html != ''").select("host", "_template", "html", F.xxhash64("page_id", "html").alias("_copy"))
+    distinct = (full.mapInArrow(_described, "host string, _template bigint, _copy bigint, _page bigint, _texts array<bigint>")
+                .groupBy("host", "_template", "_page").agg(F.min("_copy").alias("_copy"), F.first("_texts").alias("_texts")).checkpoint())
+    sample = distinct.select("host", "_template", "_copy", F.pmod("_copy", F.lit(SAMPLE_PARTS)).alias("_part"))
+    for keys in (["host", "_template", "_part"], ["host", "_template"]):  # in two steps, as one template can have most pages
+        first = Window.partitionBy(*keys).orderBy("_copy")
+        sample = sample.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= sample_pages)
+    sample = sample.select("host", "_template", "_copy").checkpoint()
+    chosen = (full.join(bounded_broadcast(sample, sample.count(), SMALL_ROWS), ["host", "_template", "_copy"], "left_semi").dropDuplicates(["host", "_template", "_copy"])
+              .join(template_texts(distinct), ["host", "_template"], "left"))
 
     def planned(table: pa.Table) -> pa.Table:
-        html = table.sort_by("_n")["html"].to_pylist()
-        held = Counter(key for page in html for key in {key for key, _ in _texts(parse(page))})
-        fixed = [k for k, n in held.items() if n >= max(FIXED_SHARE * len(html), FIXED_ARTICLES if k & 1 else FIXED_PAGES)]
-        plan = {"regions": main_regions(infer(html, set(fixed))), "fixed": sorted(fixed)}
-        return pa.table({"host": table["host"][:1], "plan": [json.dumps(plan)]})
+        table = table.sort_by("_copy")
+        fixed = table["fixed"][0].as_py() or []
+        plan = {"regions": main_regions(infer(table["html"].to_pylist(), set(fixed))), "fixed": fixed}
+        return pa.table({"host": table["host"][:1], "_template": table["_template"][:1], "plan": [json.dumps(plan)]})
 
-    return sample.groupBy("host").applyInArrow(planned, "host string, plan string")
+    return chosen.groupBy("host", "_template").applyInArrow(planned, "host string, _template bigint, plan string").checkpoint()
 
 
 def extract_pages(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
     """page_id, url and text of every page."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"),
-                        F.col("html").cast("string").alias("html")).withColumn("host", host)
+                        F.col("html").cast("string").alias("html")).withColumns({"host": host, "_template": template(F.col("html"))})
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plans: dict[str | None, tuple[set[str], set[int]]] = {None: (set(), set())}
@@ -291,5 +339,6 @@ def extract_pages(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFra
                 texts.append(extract(html, *plans[plan]) if html else "")
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return (rows.join(host_plans(rows, sample_pages), "host", "left").select("page_id", "url", "html", "plan")
+    plans = template_plans(rows, sample_pages)
+    return (rows.join(bounded_broadcast(plans, plans.count(), SMALL_ROWS), ["host", "_template"], "left").select("page_id", "url", "html", "plan")
             .mapInArrow(extracted, "page_id bigint, url string, text string"))

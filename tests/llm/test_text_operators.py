@@ -298,6 +298,18 @@ def test_wrappers_choose_the_main_region_on_every_page(spark):
     assert found[13] == " ".join(["Report 13 goes on."] * 9)
 
 
+def test_template_texts_are_counted_over_different_pages(spark):
+    # Pages made up for the test: copies of one page, and a host where few pages follow a second template.
+    menu, end = "<body><div class='x'>Our site</div>", "<div class='z'>Call us</div>"
+    pages = [(i, "https://a.example/", f"{menu}<div class='y'><p>The only story</p></div>{end}<script>{i}</script>") for i in range(5)]
+    pages += [(i, "https://b.example/", f"{menu}<article><p>Story {i} is told here</p><p>Read on</p></article>{end}") for i in range(10, 70)]
+    pages += [(i, "https://b.example/", f"{menu}<div class='y'><p>Note {i} is written here</p></div>{end}") for i in range(70, 72)]
+    found = {r.page_id: r.text for r in wrappers.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert "The only story" in found[3]
+    assert found[20] == "Story 20 is told here"
+    assert found[70] == "Note 70 is written here" and found[71] == "Note 71 is written here"
+
+
 def test_empty_tables(spark, odd):
     none = odd.limit(0)
     bench, labels = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "doc_id long, quality int, toxic int")
