@@ -1,11 +1,13 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-The mix is a row of slots, each filled by one block of `block_words` words.
-Slot i takes the golden-ratio point frac(i / phi), which falls into one
-source's share of the unit interval, so every stretch of the mix is close to
-the target shares.  Each source's documents, in a fixed shuffled order, form a
-stream of words cut into equal blocks; the source's k-th slot takes its k-th
-block, starting over when the stream ends.
+Each source's documents, in a fixed shuffled order, form a stream of words cut
+into equal blocks of about `block_words` words, smaller ones where a source is
+small.  A source plays as many blocks as come closest to its target, one after
+the other, starting over when the stream ends.  Its plays are spread evenly
+over the mix, so every stretch of the mix is close to the target shares.  Where
+a source's first play lies, and with which block it begins, follows from the
+golden-ratio point of its number: of many sources too small to be taken whole,
+the right part is taken.
 
 All ranks and running totals are taken in two levels (chunks, then rows within
 a chunk), so a source that holds a third of all rows is spread over many tasks.
@@ -30,7 +32,6 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 BLOCK_WORDS = 64
 CHUNKS = 4096
-SHARE_BINS = 1024
 # 1 / golden ratio to 60 digits: slot numbers beyond 2**40 keep an exact fraction.
 GOLDEN = Fraction(618033988749894848204586834365638117720309179805762862135448, 10**60)
 SLOT_SPLIT = 1 << 20
@@ -70,7 +71,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     weight_left = F.sum("_weight").over(everything) - F.sum("_weight").over(filling) + F.col("_weight")
     return (sources.withColumn("_level", left / weight_left)
             .withColumn("target", F.least("_cap", F.max("_level").over(everything) * F.col("_weight")))
-            .select("_source", "source_size", "target"))
+            .select("_source", "source_size", "target", F.row_number().over(by_name).cast("bigint").alias("_number")))
 
 
 def place_documents(sizes: DataFrame) -> DataFrame:
@@ -93,56 +94,42 @@ def golden_point(slot: Column) -> Column:
     return (high * step % 1.0 + low * float(GOLDEN) % 1.0) % 1.0
 
 
-def schedule_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """Times the mix plays each block: _source, _block, times (blocks never played have no row)."""
-    spark = targets.sparkSession
-    total = targets.agg(F.sum("target")).first()[0] or 0.0
-    slots = spark.range(-(-int(round(total)) // block_words)).withColumn("_point", golden_point(F.col("id")))
-    by_name = Window.orderBy("_source")
-    upto = F.sum(F.col("target") / F.lit(max(total, 1.0))).over(by_name.rowsBetween(Window.unboundedPreceding, 0))
-    last = F.row_number().over(Window.orderBy(F.col("_source").desc())) == 1
-    bin_of = lambda point: F.least(F.floor(point * SHARE_BINS), F.lit(SHARE_BINS - 1))
-    # Each share begins exactly where the one before it ends, and the last ends at 1.
-    shares = (targets.filter("target > 0").withColumn("_to", F.when(last, 1.0).otherwise(upto))
-              .withColumn("_from", F.coalesce(F.lag("_to").over(by_name), F.lit(0.0)))
-              .withColumn("_bin", F.explode(F.sequence(bin_of(F.col("_from")), bin_of(F.col("_to")))))
-              .select("_source", F.ceil(F.col("source_size") / block_words).alias("_blocks"), "_from", "_to", "_bin"))
-    dealt = (slots.withColumn("_bin", bin_of(F.col("_point"))).join(shares, "_bin")
-             .filter((F.col("_point") >= F.col("_from")) & (F.col("_point") < F.col("_to")))
-             .withColumn("_chunk", F.floor(F.col("id") / (1 << 16))))
-    earlier = Window.partitionBy("_source").orderBy("_chunk")
-    chunks = (dealt.groupBy("_source", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-              .select("_source", "_chunk", (F.sum("_n").over(earlier) - F.col("_n")).alias("_before")))
-    rank = F.col("_before") + F.row_number().over(Window.partitionBy("_source", "_chunk").orderBy("id")) - 1
-    return (dealt.join(chunks, ["_source", "_chunk"]).withColumn("_rank", rank)
-            .filter(F.col("_rank") < F.col("_blocks") * max_repeats)
-            .groupBy("_source", (F.col("_rank") % F.col("_blocks")).alias("_block"))
-            .agg(F.count(F.lit(1)).alias("times")))
+def schedule_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Per source with words: _blocks, _plays, _lead (the block played first) and _shift (of its plays, in parts of their distance)."""
+    size = F.col("source_size")
+    blocks = F.greatest(F.ceil(size / block_words), F.least(size, F.lit(block_words))).cast("bigint")
+    return (targets.withColumns({"_blocks": F.greatest(blocks, F.lit(1)), "_shift": golden_point(F.col("_number"))})
+            .withColumn("_plays", F.coalesce(F.round(F.try_divide(F.col("target") * F.col("_blocks"), size)), F.lit(0)).cast("bigint"))
+            .withColumn("_lead", F.floor(F.col("_shift") * F.col("_blocks"))))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block_words: int = BLOCK_WORDS,
         max_repeats: int = MAX_REPEATS) -> DataFrame:
     """Per document: doc_id, size, source_size, target (both its source's), taken (words the
-    mix takes of it, repeats counted) and copies (times the mix plays the block that holds its
-    middle word: how often to repeat it where documents must stay whole)."""
+    mix takes of it, repeats counted), copies (times the mix plays its middle word: how often to
+    repeat it where documents must stay whole) and place (where in the mix, from 0 to 1, that
+    word is first played)."""
     ensure_checkpoint_dir(docs.sparkSession)
     sizes = document_sizes(docs).checkpoint()
-    targets = source_targets(sizes, weights, max_repeats).checkpoint()
-    plays = schedule_blocks(targets, block_words, max_repeats)
-    first, end = F.col("_start"), F.col("_start") + F.col("size")
-    block_start = F.col("_block") * block_words
-    overlap = F.least(end, block_start + block_words) - F.greatest(first, block_start)
-    middle = F.floor((first + F.floor(F.col("size") / 2)) / block_words)
-    pieces = (place_documents(sizes).filter("size > 0")
-              .withColumn("_block", F.explode(F.sequence(F.floor(first / block_words), F.floor((end - 1) / block_words))))
-              .select("_source", "_place", "_block", overlap.alias("_words"), (middle == F.col("_block")).alias("_middle")))
-    taken = (pieces.join(plays, ["_source", "_block"]).groupBy("_place")
-             .agg(F.sum(F.col("_words") * F.col("times")).alias("taken"),
-                  F.max(F.when(F.col("_middle"), F.col("times"))).alias("copies")))
+    sources = schedule_blocks(source_targets(sizes, weights, max_repeats), block_words).checkpoint()
+    blocks, plays, lead, size = F.col("_blocks"), F.col("_plays"), F.col("_lead"), F.col("source_size")
+    # The first `longer` blocks have one word more than the others.
+    words, longer = F.floor(size / blocks), size % blocks
+    begin = lambda block: block * words + F.least(block, longer)
+    rounds, end = F.floor(plays / blocks), lead + plays % blocks
+    # Blocks played once more than the others: from `lead` on, going on at the first block after the last.
+    more = [(begin(lead), begin(F.least(end, blocks))), (F.lit(0), begin(F.greatest(end - blocks, F.lit(0))))]
+    within = lambda first, last: sum(F.greatest(F.least(last, b) - F.greatest(first, a), F.lit(0)) for a, b in more)
+    first, middle = F.col("_start"), F.col("_start") + F.floor(F.col("size") / 2)
+    block = F.when(middle < longer * (words + 1), F.floor(middle / (words + 1))).otherwise(
+        longer + F.floor(F.try_divide(middle - longer * (words + 1), words)))
+    some = F.col("size") > 0
     zero = F.lit(0).cast("bigint")
-    return (sizes.join(targets, "_source").join(taken, "_place", "left")
-            .select("doc_id", "_hash", "size", "source_size", "target", F.coalesce("taken", zero).alias("taken"),
-                    F.coalesce("copies", zero).alias("copies")))
+    return (place_documents(sizes).join(sources, "_source")
+            .withColumn("copies", F.when(some, rounds + within(middle, middle + 1)).otherwise(zero).cast("bigint"))
+            .select("doc_id", "_hash", "size", "source_size", "target",
+                    F.when(some, rounds * F.col("size") + within(first, first + F.col("size"))).otherwise(zero).cast("bigint").alias("taken"),
+                    "copies", F.when(F.col("copies") > 0, (F.pmod(block - lead, blocks) + F.col("_shift")) / plays).alias("place")))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:

@@ -179,6 +179,17 @@ def test_targets_stop_at_three_times_a_source(table):
     assert targets == {0: 6.0, 1: pytest.approx(1196 / 3), 2: pytest.approx(2 * 1196 / 3)}
 
 
+def test_small_sources_reach_their_targets(table):
+    sizes = [60_000, 10, 20, 200, *[7] * 90]
+    docs = table([(i, "w " * n) for i, n in enumerate(sizes)], source=lambda i: f"s{i:03}")
+    rows = {r.doc_id: r for r in mixing.mix(docs).collect()}
+    assert all(abs(rows[i].taken - rows[i].target) <= 2 for i in range(1, len(sizes)))
+    assert [rows[i].copies for i in (1, 2, 3)] == [3, 3, 3]
+    even = table([(i, "w " * 7) for i in range(300)], source=lambda i: f"s{i:03}")
+    # A weight of 1 among 1, 2 and 3 wants half of a source: half of the documents that are sources of their own.
+    assert abs(sum(r.copies for r in mixing.mix(even).collect() if r.doc_id % 3 == 0) - 50) <= 10
+
+
 def test_wavelet_matrix():
     ids = np.random.default_rng(2).integers(0, 300, 3000)
     matrix = wavelet.WaveletMatrix(wavelet.build(ids, 9))
