@@ -29,7 +29,7 @@ STRONG = {
 }
 WEAK = {
     "login": r"""(?i:user(?:_?name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}+""",
-    "word": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}+[0-9])(?=[0-9+/_=-]{0,40}+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+",
+    "word": r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+",
     "endpoint": r"(?i:https?|wss?|ftp|ssh|jdbc:[a-z]{1,20}+)://[^\s\x22'<>]++|(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]{2,5})?(?![0-9.])",
 }
 KINDS = {**STRONG, **WEAK}
@@ -44,7 +44,11 @@ def _hits(text: Column, kind: str) -> Column:
     between = F.split(text, KINDS[kind], -1)
 
     def hit(gap: Column, match: Column) -> Column:
-        counts = F.length(F.regexp_extract(match, KINDS[kind], 2)) >= MIN_ASSIGNED if kind == "assign" else F.lit(True)
+        counts = F.lit(True)
+        if kind == "assign":
+            counts = F.length(F.regexp_extract(match, KINDS[kind], 2)) >= MIN_ASSIGNED
+        elif kind == "word":  # both a digit and a letter, anywhere in it
+            counts = match.rlike("[0-9]") & match.rlike("[A-Za-z]")
         return F.struct(F.length(gap).alias("gap"), F.length(match).alias("length"), counts.alias("counts"))
 
     none = F.array().cast("array<struct<gap:int,length:int,counts:boolean>>")

@@ -261,6 +261,14 @@ def test_credentials(spark, table, odd):
     assert credentials.find_credentials(odd).count() == odd.count()
 
 
+def test_long_keys_count_wherever_their_digit_is(table):
+    # Credentials made up for the test.
+    late, plain = "Qx" * 30 + "7z", "Qx" * 31
+    docs = table([(0, f"login: maria99 then {late}"), (1, f"login: maria99 then {plain}"), (2, f"login: maria99 then {'12+/' * 15}K")])
+    found = {r.doc_id: r.spans for r in credentials.find_credentials(docs).collect()}
+    assert found == {0: "login:0:14,word:20:82", 1: "", 2: "login:0:14,word:20:81"}
+
+
 def test_pseudonyms_keep_format_and_turn_back(table, odd):
     # Personal data made up for the test.
     text = "ann.7@example.org +1 (017) 555-7713 4111 1111 1111 1111 123-45-6789 2024-02-29 31/12/1999 12/31/1999 10.1.2.3 999.1.1.1"
