@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from attainment.llm import (contamination, credentials, mixing, ordinal, passages, pseudonyms, quality_rules, simhash,
-                            token_files, wrappers)
+from attainment.llm import (centroids, contamination, credentials, licenses, mixing, ordinal, passages, prefix_trie, pseudonyms,
+                            quality_rules, simhash, token_files, wrappers)
 from attainment.sources.workspace import ensure_checkpoint_dir, run_dir
 
 END_TOKEN = 2
@@ -100,3 +101,32 @@ def grading_model(docs: DataFrame, labels: DataFrame) -> ordinal.OrdinalModel:
     """The grading model fitted on quality and toxicity labels."""
     grade = ordinal.grade(F.col("quality"), F.col("toxic"))
     return ordinal.learn_grades(docs, labels.select("doc_id", grade.alias("grade")))
+
+
+def license_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Where each document names a license, and which licenses its wording states."""
+    found = licenses.scan_licenses(_read(spark, base, "documents"))
+    return found.select("doc_id", "n_words", F.col("n_names").alias("n_base"), "first_word", "last_word",
+                        F.array_join("name_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of each embedding, how far it lies from the centroid, and how tight the clusters are."""
+    ensure_checkpoint_dir(spark)
+    found = centroids.cluster_vectors(_read(spark, base, "embeddings"), clusters=16, rounds=3, dimensions=64)
+    members = found.members.checkpoint()
+    inertia = members.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia")).withColumn(
+        "inertia", F.try_sum("cluster_inertia").over(Window.partitionBy()))
+    digests = [(n, sha256(",".join(map(str, row)).encode()).hexdigest()) for n, row in enumerate(found.centroids.tolist())]
+    of_cluster = inertia.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    return members.join(F.broadcast(of_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The trie of conversation openings, with a digest of the conversations that end at each node."""
+    trie = prefix_trie.build_trie(turns, conversations)
+    digest = F.coalesce("digest", F.sha2(F.lit("").cast("binary"), 256))
+    return trie.nodes.join(prefix_trie.end_digests(trie.ends), [*prefix_trie.NODE], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"), digest.alias("ends_sha256"))
