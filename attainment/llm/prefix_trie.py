@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from attainment.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from attainment.sources.workspace import ensure_checkpoint_dir
 
-SHARD_CONVERSATIONS = 1000  # that begin with a shard's top, or more where busy nodes would be too many to broadcast
+SHARD_CONVERSATIONS = 100  # that begin with a shard's top, or more where busy nodes would be too many to broadcast
 QUEUE_MESSAGES = 500_000
 NODE = ("depth", "high", "low")
 PARENT = ("parent_high", "parent_low")
