@@ -1,4 +1,4 @@
-"""Long-term trends of E. coli levels, by the seasonal Kendall test."""
+"""Long-term changes of E. coli levels: steady trends, and the month of the largest shift."""
 
 from __future__ import annotations
 
@@ -59,3 +59,31 @@ def seasonal_trend(samples: DataFrame, rules: Rules = Rules()) -> DataFrame:
         F.round(_middle(F.col("_slopes")), rules.round_digits).alias("slope"),
         F.when(score == 0, 0.0).otherwise((score - F.signum(score)) / F.sqrt("_variance")).alias("z"),
     )
+
+
+def level_shift(samples: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Pettitt test per unit: the month from which its levels differ most from those before.
+
+    Levels are taken relative to their calendar month's median, so the season
+    does not count as a shift.  A level's comparisons with all others follow
+    from its rank, and their running sum is the test's statistic, so no pairs
+    are formed.  Units without two levels of one calendar month get no row.
+    """
+    month = Window.partitionBy("AU", "month")
+    # The middle one or two levels of a calendar month; a unit has one per year.
+    order, size = F.row_number().over(month.orderBy("level", "year")), F.count(F.lit(1)).over(month)
+    placed = monthly_medians(samples, rules).withColumns({"_order": order, "_size": size}).filter("_size > 1")
+    middle = F.avg(F.when(F.col("_order").isin(F.floor((F.col("_size") + 1) / 2), F.floor(F.col("_size") / 2) + 1), F.col("level"))).over(month)
+    levels = placed.select("AU", F.make_date("year", "month", F.lit(1)).alias("date"),
+                           (F.round(F.col("level") - middle, rules.round_digits) + F.lit(0.0)).alias("level"))
+    unit = Window.partitionBy("AU")
+    larger_less_smaller = F.rank().over(unit.orderBy(F.col("level").desc())) - F.rank().over(unit.orderBy("level"))
+    by_date = unit.orderBy("date")
+    steps = (levels.withColumns({"_step": larger_less_smaller, "n_months": F.count(F.lit(1)).over(unit)})
+             .withColumns({"u": F.sum("_step").over(by_date.rowsBetween(Window.unboundedPreceding, 0)), "shift_month": F.lead("date").over(by_date)})
+             .filter("shift_month IS NOT NULL"))
+    best = F.max_by(F.struct("shift_month", "u", "n_months"), F.struct(F.abs("u"), -F.unix_date("shift_month")))
+    n, u = F.col("best.n_months").cast("double"), F.col("best.u")
+    return steps.groupBy("AU").agg(best.alias("best")).select(
+        "AU", "best.n_months", "best.shift_month", "best.u",
+        F.least(F.lit(1.0), 2 * F.exp(-6 * u * u / (n * n * n + n * n))).alias("p_value"))

@@ -111,8 +111,4 @@ def legacy_migration_check(spark: SparkSession, base: str) -> DataFrame:
 def au_seasonal_trend(spark: SparkSession, base: str) -> DataFrame:
     """Rising or falling E. coli levels per unit over the years, allowing for the season."""
     inputs = Inputs(spark, base)
-    # A station listed under several types counts its samples once per unit.
-    stations = inputs.sites.select("StationID").distinct().withColumn("StationType", F.lit(None).cast("string"))
-    units = inputs.units.dropDuplicates(["StationID", "AU"])
-    dated = parse_dates(extract_samples(inputs.usable_current, stations, units, inputs.rules))
-    return seasonal_trend(dated.filter("CollectionDate IS NOT NULL AND ResultValue IS NOT NULL"), inputs.rules)
+    return seasonal_trend(inputs.unit_samples, inputs.rules)

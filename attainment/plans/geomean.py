@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from attainment.operators import geomean as gm
+from attainment.operators.intervals import mean_intervals
 from attainment.plans.inputs import Inputs
 from attainment.rules import Rules
 
@@ -90,6 +91,12 @@ def gm_calendar_day_windows(spark: SparkSession, base: str) -> DataFrame:
     return gm.calendar_day_windows(samples(inputs), inputs.rules)
 
 
+def gm_mean_interval(spark: SparkSession, base: str) -> DataFrame:
+    """How far each pairing's geometric mean might lie elsewhere, had other days been sampled."""
+    inputs = Inputs(spark, base)
+    return mean_intervals(samples(inputs), inputs.rules)
+
+
 def pairing_geometric_mean(spark: SparkSession, base: str) -> DataFrame:
     """Overall geometric mean and range per pairing."""
     inputs = Inputs(spark, base)

@@ -12,6 +12,7 @@ from attainment.operators import samples as smp
 from attainment.operators.current import latest_versions
 from attainment.operators.tagging import season_calendar as calendar
 from attainment.plans.inputs import Inputs
+from attainment.sources.history import ResultsHistory
 from attainment.sources.results_table import CurrentResultsTable
 from attainment.sources.tables import read_table
 from attainment.sources.workspace import run_dir
@@ -67,6 +68,16 @@ def results_upsert_merge(spark: SparkSession, base: str) -> DataFrame:
     return table.read().select(*RESULT_COLUMNS)
 
 
+def results_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Build the history table from later and then earlier deliveries, and read it back."""
+    results = read_table(spark, base, "merged_data")
+    early = F.col("LoadedAt") < F.lit(MERGE_CUTOFF)
+    history = ResultsHistory(spark, run_dir(spark, "history"))
+    history.merge(results.filter(~early))
+    history.merge(results.filter(early))
+    return history.versions().select(*RESULT_COLUMNS, "version", "valid_to", "changed_columns")
+
+
 SNAPSHOT_COLUMNS = ("ID", "StationID", "SampleDate", "Parameter", "Result", "Qualifier", "Unit", "Usability",
                     "LoadedAt", "Comments")
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attainment.operators.current import latest_matching, latest_versions
-from attainment.operators.samples import RESULT_FIELDS, extract_samples, usable_condition, within_period
+from attainment.operators.samples import RESULT_FIELDS, extract_samples, parse_dates, usable_condition, within_period
 from attainment.operators.tagging import tag_seasons
 from attainment.rules import Rules
 from attainment.sources.tables import read_legacy, read_table
@@ -61,6 +62,13 @@ class Inputs:
     def samples(self) -> DataFrame:
         return extract_samples(self.usable_current, self.sites, self.units, self.rules)
 
+    @cached_property
+    def unit_samples(self) -> DataFrame:
+        """Samples of any year with a date and a value, each once per unit, whatever types its station has."""
+        stations = self.sites.select("StationID").distinct().withColumn("StationType", F.lit(None).cast("string"))
+        dated = parse_dates(extract_samples(self.usable_current, stations, self.units.dropDuplicates(["StationID", "AU"]), self.rules))
+        return dated.filter("CollectionDate IS NOT NULL AND ResultValue IS NOT NULL")
+
     @cached_property
     def period(self) -> DataFrame:
         return within_period(self.samples, self.rules)

@@ -13,6 +13,7 @@ from attainment.sources.tables import table_path
 from attainment.sources.workspace import ensure_checkpoint_dir, run_dir
 from attainment.streaming.alerts import run_alerts
 from attainment.streaming.deliveries import ingest
+from attainment.streaming.episodes import run_episodes
 from attainment.streaming.tallies import run_tallies
 from attainment.streaming.tally_log import run_tally_log
 
@@ -48,6 +49,12 @@ def stream_tally_changes(spark: SparkSession, base: str) -> DataFrame:
     return run_tally_log(spark, export_files(base), inputs.sites, inputs.units, run_dir(spark, "tally_log"))
 
 
+def stream_exceedance_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Contamination episodes of each unit after streaming the whole export."""
+    inputs = Inputs(spark, base)
+    return run_episodes(spark, export_files(base), inputs.sites, inputs.units, run_dir(spark, "episodes"), inputs.rules)
+
+
 def stream_gm_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Current failing-window alerts after streaming the whole export."""
     ensure_checkpoint_dir(spark)

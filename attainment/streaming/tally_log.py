@@ -1,9 +1,9 @@
 """Change log of the running IS tallies, one entry per load date and pairing.
 
 Every version of a result counts from the date it was loaded until the date a
-newer one arrives.  All versions are kept, in buckets by result ID; a
-micro-batch adds its versions and derives the changes of the touched buckets
-again.  The log therefore depends only on the rows read, not on how the stream
+newer one arrives.  All versions are kept, in buckets by ranges of the result
+ID; a micro-batch adds its versions and derives the changes of the touched
+buckets again, which are few, since IDs are given in load order.  The log therefore depends only on the rows read, not on how the stream
 was cut, on their order, or on restarts.
 """
 
@@ -16,16 +16,16 @@ from attainment.functions.dates import utc_date
 from attainment.functions.limits import individual_limit
 from attainment.operators.samples import RESULT_FIELDS
 from attainment.rules import Rules
+from attainment.sources.results_table import IDS_PER_BUCKET, id_range
 from attainment.sources.versioned import VersionedBuckets
 from attainment.streaming.deliveries import delivery_stream, run_until_caught_up
 from attainment.streaming.tallies import tagged_rows
 
-ID_BUCKETS = 64
 SPAN_FIELDS = ("id_bucket", "load_date", "replaced_on", "first_loaded")
 
 
 def _id_bucket() -> Column:
-    return F.pmod(F.xxhash64("ID"), F.lit(ID_BUCKETS))
+    return id_range(IDS_PER_BUCKET)
 
 
 def version_spans(versions: DataFrame) -> DataFrame:
@@ -90,9 +90,9 @@ def run_tally_log(spark: SparkSession, source: str, sites: DataFrame, units: Dat
         touched = [r[0] for r in incoming.select(_id_bucket()).distinct().collect()]
         if not touched:
             return
-        known = versions.read(touched).unionByName(incoming) if versions.state() else incoming
-        versions.replace(known.dropDuplicates(["ID", "LoadedAt"]), _id_bucket(), touched)
-        changes.replace(daily_changes(versions.read(touched), sites, units, rules), F.col("id_bucket"), touched)
+        versions.add(incoming, _id_bucket())
+        known = versions.read(touched).dropDuplicates(["ID", "LoadedAt"])
+        changes.replace(daily_changes(known, sites, units, rules), F.col("id_bucket"), touched)
 
     run_until_caught_up(delivery_stream(spark, source, max_files_per_trigger), apply, f"{folder}/_checkpoint")
     log.replace(change_log(changes.read()), F.year("load_date"))

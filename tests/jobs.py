@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from attainment.plans import audits, cycles, geomean, individual, ingest, model, reports, streams
+from attainment.plans import audits, cycles, geomean, individual, ingest, model, reports, reviews, streams
 
-MODULES = (ingest, individual, geomean, reports, audits, cycles, streams, model)
+MODULES = (ingest, individual, geomean, reports, audits, cycles, streams, model, reviews)
 
 
 def job(name: str):

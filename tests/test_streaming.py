@@ -48,7 +48,7 @@ def test_ingest_with_restart(spark, data_root, scratch_dir):
 def test_merge_is_idempotent_and_order_free(spark, data_root, scratch_dir):
     results = read_table(spark, os.path.join(data_root, "sf0.001"), "merged_data")
     late = F.col("LoadedAt") >= F.lit("2020-01-01")
-    table = CurrentResultsTable(spark, os.path.join(scratch_dir, "table"), buckets=8)
+    table = CurrentResultsTable(spark, os.path.join(scratch_dir, "table"), ids_per_bucket=1000)
     table.merge(results.filter(late))
     table.merge(results.filter(~late))
     table.merge(results.filter(~late))

@@ -34,8 +34,8 @@ def test_a_merge_stopped_before_publishing_changes_nothing(spark, scratch_dir, m
     for n, batch in enumerate(batches):
         monkeypatch.setattr(VersionedBuckets, "_publish", stop)
         with pytest.raises(KeyboardInterrupt):
-            CurrentResultsTable(spark, path, buckets=4).merge(batch)
-        table = CurrentResultsTable(spark, path, buckets=4)
+            CurrentResultsTable(spark, path, ids_per_bucket=2).merge(batch)
+        table = CurrentResultsTable(spark, path, ids_per_bucket=2)
         assert held(table) == expected[0] if n else not table.exists()
         monkeypatch.setattr(VersionedBuckets, "_publish", publish)
         table.merge(batch)
@@ -43,13 +43,13 @@ def test_a_merge_stopped_before_publishing_changes_nothing(spark, scratch_dir, m
         assert held(table) == expected[n]
 
 
-def test_merging_into_an_empty_table_and_keeping_its_bucket_count(spark, scratch_dir):
-    first = CurrentResultsTable(spark, f"{scratch_dir}/table", buckets=4)
+def test_merging_into_an_empty_table_and_keeping_its_id_ranges(spark, scratch_dir):
+    first = CurrentResultsTable(spark, f"{scratch_dir}/table", ids_per_bucket=4)
     first.create(results(spark, (1, 0, 1.0)).limit(0))
-    later = CurrentResultsTable(spark, f"{scratch_dir}/table", buckets=9)
+    later = CurrentResultsTable(spark, f"{scratch_dir}/table", ids_per_bucket=9)
     later.merge(results(spark, *[(i, 0, 1.0) for i in range(20)]))
     later.merge(results(spark, *[(i, 1, 2.0) for i in range(0, 20, 2)]))
-    assert held(later) == [(i, 1.0 + (i % 2 == 0)) for i in range(20)] and later.buckets == 4
+    assert held(later) == [(i, 1.0 + (i % 2 == 0)) for i in range(20)] and later.ids_per_bucket == 4
 
 
 def test_a_bucket_without_rows_becomes_empty(spark, scratch_dir):
