@@ -10,15 +10,17 @@ lookups without any other file.  `read_token_files` decodes the shards again.
 Defined cases: a null or empty text is a document with only the end id; rows
 that share a doc_id (copies) stay separate documents, ordered by text; a null
 doc_id comes first; an empty table gives no shard and no document.  Only
-`doc_id` and `text` are read, so other columns may have any name.
+`doc_id` and `text` are read, so other columns may have any name.  A vocabulary
+that keeps white space is refused.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -30,63 +32,70 @@ from attainment.llm.wavelet import WaveletMatrix, build
 SHARD_TOKENS = 1 << 20
 CACHED_WORDS = 1_200_000
 CACHED_PARTS = 1_500_000
-# One run of Latin letters, then ASCII punctuation other than an apostrophe.
+# A line that is one run of Latin letters, then ASCII punctuation other than an apostrophe.
 LETTERS_THEN_MARKS = re.compile(
-    rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)")
+    rb"^((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)$", re.MULTILINE)
 
 SHARD_SCHEMA = ("part int, seq int, doc_ids array<bigint>, doc_tokens array<int>, n_tokens bigint, planes binary")
 READ_SCHEMA = "part int, seq int, position int, doc_id bigint, shard_start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
-class _Parts(dict):
-    """Ids of letters, marks and odd words, each encoded when first asked for."""
-
-    def __init__(self, encode, kind: str):
-        super().__init__()
-        self.encode, self.kind = encode, kind
-
-    def __missing__(self, part: bytes) -> bytes:
-        if len(self) >= CACHED_PARTS:
-            self.clear()
-        self[part] = packed = array(self.kind, self.encode([part.decode()], add_special_tokens=False)[0].ids).tobytes()
-        return packed
-
-
-class _Words(dict):
-    """Ids of words.  A word that ends in punctuation is put together from its letters and its
-    marks, since a vocabulary that drops white space also splits there."""
-
-    def __init__(self, parts: _Parts):
-        super().__init__()
-        self.parts = parts
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        match = LETTERS_THEN_MARKS.fullmatch(word)
-        self[word] = packed = self.parts[match[1].lower()] + self.parts[match[2]] if match else self.parts[word]
-        return packed
-
-
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins text across white space.
+    """Encodes texts with a vocabulary that drops white space and marks the ends of words.
 
     Each distinct word goes through the tokenizer once and is then looked up.
-    The lookups are emptied at a fixed size, which bounds a worker's memory.
+    Most words are letters with some punctuation after them, where such a
+    vocabulary also splits; the new runs of letters of many texts are encoded as
+    one text and told apart by the marked ends.  The lookups are emptied at a
+    fixed size, which bounds a worker's memory.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        if not suffix:
+            raise ValueError("token files need a vocabulary that drops white space and marks the ends of words")
         tokenizer = Tokenizer.from_str(tokenizer_json)
         self.bits = max(1, (tokenizer.get_vocab_size() - 1).bit_length())
         self.kind = np.dtype("<u2" if self.bits <= 16 else "<u4")
-        self.words = _Words(_Parts(tokenizer.encode_batch_fast, self.kind.char))
+        self.tokenizer, self.ends_word = tokenizer, np.zeros(tokenizer.get_vocab_size(), bool)
+        self.ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, packed as little-endian integers of `kind`."""
+        split = [text.split() for text in texts]
+        new = set()
+        for words in split:
+            new.update(filterfalse(self.words.__contains__, words))
+        if len(self.words) + len(new) > CACHED_WORDS:
+            self.words.clear()
+            new = set().union(*split)
+        self._learn(new)
         look_up = self.words.__getitem__
-        return [b"".join(map(look_up, text.split())) for text in texts]
+        return [b"".join(map(look_up, words)) for words in split]
+
+    def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [np.array(f.ids, self.kind) for f in found]
+
+    def _learn(self, words: set[bytes]) -> None:
+        if len(self.parts) + len(words) > CACHED_PARTS:
+            self.parts.clear()
+        plain = LETTERS_THEN_MARKS.findall(b"\n".join(words))
+        if letters := list({run.lower() for run, _ in plain}.difference(self.parts)):
+            ids = self._ids([b" ".join(letters)])[0]
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * self.kind.itemsize).tolist()
+            packed = ids.tobytes()
+            self.parts.update(zip(letters, [packed[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+        marks = list({m for _, m in plain}.difference(self.parts))
+        self.parts.update(zip(marks, [ids.tobytes() for ids in self._ids(marks)]))
+        parts = self.parts
+        self.words.update({run + m: parts[run.lower()] + parts[m] for run, m in plain})
+        odd = list(words.difference(self.words))
+        self.words.update(zip(odd, [ids.tobytes() for ids in self._ids(odd)]))
 
 
 _ENCODERS: dict[int, WordEncoder] = {}

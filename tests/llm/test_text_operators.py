@@ -218,6 +218,11 @@ def test_token_files_hold_what_the_tokenizer_says(spark, corpus, odd, table):
         assert sorted(map(tuple, token_files.read_token_files(spark, folder).collect()), key=lambda r: r[1]) == expected
 
 
+def test_vocabularies_that_keep_white_space_are_refused():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file, pytest.raises(ValueError):
+        token_files.WordEncoder(file.read())
+
+
 def test_statistics(corpus, odd):
     for docs in (corpus, odd):
         expected = Counter()
