@@ -8,9 +8,10 @@ the range by one keyed step, x -> decrypt(encrypt(x) + step), which has no fixed
 point.  `reveal=True` turns it back with the same key.
 
 Formats: mail addresses (the letters and digits before the @; the host stays),
-card and account numbers of 13 to 19 digits (a check digit stays as valid as it
-was), telephone numbers (the country code stays), social security numbers,
-IPv4 addresses and calendar dates from 1900 to 2099.
+card numbers of 13 to 19 digits with a valid check digit (which stays valid),
+telephone numbers (the country code stays), social security numbers, IPv4
+addresses and calendar dates from 1900 to 2099.  A date or telephone number has
+one pseudonym, however it is written.
 
 Defined cases: null texts stay null and empty ones empty; copies of a row are
 treated alike; values that fail validation stay as they are; an empty table
@@ -20,10 +21,11 @@ gives an empty result.  Only `doc_id` and `text` are read.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
-from functools import lru_cache
+from functools import cache, lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -32,6 +34,9 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1), (date(2100, 1, 1) - date(1900, 1, 1)).days
+# First digits of payment card numbers, and telephone country codes: one digit, two digits, or three.
+ISSUERS = "23456"
+COUNTRY_CODE = "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
 KINDS = ("mail", "account", "phone", "ssn", "address", "date")
 
 MAIL = re.compile(r"(?P<mail>[A-Za-z0-9._%+-]{1,64})@(?=[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})*\.[A-Za-z]{2,24})")
@@ -90,6 +95,22 @@ def luhn_sum(digits: str) -> int:
     return (sum(map(int, digits[::-2])) + sum(d - 9 * (d > 9) for d in double)) % 10
 
 
+def _shape(day: date) -> tuple[bool, int]:
+    """What a date's written form shows: a month of one digit, and a day of one digit, up to 12, or over 12."""
+    return day.month < 10, (day.day > 9) + (day.day > 12)
+
+
+@cache
+def days_alike() -> dict[tuple[bool, int], list[date]]:
+    """All dates in order, by shape.  A date is exchanged for one of its own shape, so its
+    pseudonym fits every format that the date can be written in."""
+    found: dict[tuple[bool, int], list[date]] = {}
+    for number in range(DAYS):
+        day = FIRST_DAY + timedelta(number)
+        found.setdefault(_shape(day), []).append(day)
+    return found
+
+
 class Pseudonyms:
     """Pseudonyms of each kind under one key."""
 
@@ -123,14 +144,16 @@ class Pseudonyms:
 
     def _account(self, value: str) -> str | None:
         digits = re.sub("[ -]", "", value)
-        body = self._digits("account", digits[:-1])
-        check = next(str(d) for d in range(10) if luhn_sum(body + str(d)) == luhn_sum(digits))
-        return _refill(value, body + check)
+        if luhn_sum(digits) or digits[0] not in ISSUERS:
+            return None
+        body = digits[0] + self._digits("account", digits[1:-1])
+        return _refill(value, body + next(str(d) for d in range(10) if not luhn_sum(body + str(d))))
 
     def _phone(self, value: str) -> str | None:
-        code = re.match(r"\+[0-9]{1,3}(?=[ .(-])|", value)[0]
-        digits = re.sub("[^0-9]", "", value[len(code):])
-        return code + _refill(value[len(code):], self._digits("phone", digits)) if 7 <= len(digits) <= 15 else None
+        digits = re.sub("[^0-9]", "", value)
+        code = re.match(COUNTRY_CODE, digits)[0] if value[0] == "+" else ""
+        own = digits[len(code):]
+        return _refill(value, code + self._digits("phone", own)) if 7 <= len(own) <= 15 else None
 
     def _ssn(self, value: str) -> str | None:
         area, group, serial = map(int, value.split("-"))
@@ -156,18 +179,13 @@ class Pseudonyms:
             day = date(first, second, third) if year_first else date(third, *((first, second) if month_first else (second, first)))
         except ValueError:
             return None
-        number = (day - FIRST_DAY).days
-        if not 0 <= number < DAYS:
+        if not 0 <= (day - FIRST_DAY).days < DAYS:
             return None
-        while True:  # a date that only reads month first stays one: others are passed over
-            number = self.permute["date"](number, DAYS, self.reveal)
-            new = FIRST_DAY + timedelta(number)
-            if not month_first or new.day > 12:
-                break
-        if year_first:
-            return new.isoformat()
-        mark, pair = value[len(parts[0])], (new.month, new.day) if month_first else (new.day, new.month)
-        return f"{pair[0]:02d}{mark}{pair[1]:02d}{mark}{new.year}"
+        alike = days_alike()[_shape(day)]
+        new = alike[self.permute["date"](bisect_left(alike, day), len(alike), self.reveal)]
+        order = (new.year, new.month, new.day) if year_first else (new.month, new.day, new.year) if month_first else (new.day, new.month, new.year)
+        marks = [c for c in value if not c.isdigit()]
+        return "".join(f"{number:0{len(part)}d}{mark}" for number, part, mark in zip(order, parts, [*marks, ""]))
 
     def apply(self, text: str) -> tuple[str, Counter]:
         """The text with pseudonyms, and how many of each kind."""
