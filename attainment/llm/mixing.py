@@ -2,12 +2,14 @@
 
 Each source's documents, in a fixed shuffled order, form a stream of words cut
 into equal blocks of about `block_words` words, smaller ones where a source is
-small.  A source plays as many blocks as come closest to its target, one after
-the other, starting over when the stream ends.  Its plays are spread evenly
-over the mix, so every stretch of the mix is close to the target shares.  Where
-a source's first play lies, and with which block it begins, follows from the
-golden-ratio point of its number: of many sources too small to be taken whole,
-the right part is taken.
+small.  A source plays as many blocks as come closest to its target.
+
+The schedule deals the mix's slots to the sources: slot i has the van der Corput
+point of i, and the source whose part of the cumulative plays holds that point
+plays there.  Every stretch of the mix is so close to the target shares.  The
+slots of a source are ranked in time; rank r plays its block r, from a first
+block on that follows from the golden-ratio point of the source's number, and
+starts over when the stream ends.  Documents meet the played blocks in a join.
 
 All ranks and running totals are taken in two levels (chunks, then rows within
 a chunk), so a source that holds a third of all rows is spread over many tasks.
@@ -35,6 +37,9 @@ CHUNKS = 4096
 # 1 / golden ratio to 60 digits: slot numbers beyond 2**40 keep an exact fraction.
 GOLDEN = Fraction(618033988749894848204586834365638117720309179805762862135448, 10**60)
 SLOT_SPLIT = 1 << 20
+SLOTS_AT_ONCE = 1 << 16
+# Shifts and masks that turn the bits of a 64-bit number around.
+TURNS = [(1, 0x5555555555555555), (2, 0x3333333333333333), (4, 0x0F0F0F0F0F0F0F0F), (8, 0x00FF00FF00FF00FF), (16, 0x0000FFFF0000FFFF)]
 
 
 def word_count(text: Column) -> Column:
@@ -94,13 +99,41 @@ def golden_point(slot: Column) -> Column:
     return (high * step % 1.0 + low * float(GOLDEN) % 1.0) % 1.0
 
 
-def schedule_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Per source with words: _blocks, _plays, _lead (the block played first) and _shift (of its plays, in parts of their distance)."""
+def van_der_corput(number: Column, bits: int) -> Column:
+    """The van der Corput point of a number below 2**bits, times 2**bits: its bits in reverse order."""
+    for shift, mask in TURNS:
+        number = (F.shiftleft(number.bitwiseAND(mask), shift)).bitwiseOR(F.shiftrightunsigned(number, shift).bitwiseAND(mask))
+    number = F.shiftleft(number, 32).bitwiseOR(F.shiftrightunsigned(number, 32))
+    return F.shiftrightunsigned(number, 64 - bits)
+
+
+def planned_plays(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Per source with words: _blocks, _plays (of them), _lead (the block played first) and _first (plays of the sources before)."""
     size = F.col("source_size")
     blocks = F.greatest(F.ceil(size / block_words), F.least(size, F.lit(block_words))).cast("bigint")
-    return (targets.withColumns({"_blocks": F.greatest(blocks, F.lit(1)), "_shift": golden_point(F.col("_number"))})
+    so_far = Window.orderBy("_number").rowsBetween(Window.unboundedPreceding, 0)
+    return (targets.withColumn("_blocks", F.greatest(blocks, F.lit(1)))
             .withColumn("_plays", F.coalesce(F.round(F.try_divide(F.col("target") * F.col("_blocks"), size)), F.lit(0)).cast("bigint"))
-            .withColumn("_lead", F.floor(F.col("_shift") * F.col("_blocks"))))
+            .withColumns({"_lead": F.floor(golden_point(F.col("_number")) * F.col("_blocks")), "_first": F.sum("_plays").over(so_far) - F.col("_plays")}))
+
+
+def played_blocks(sources: DataFrame) -> DataFrame:
+    """Per block that the mix plays: _source, _block, plays and at (its first slot's place in the mix, from 0 to 1)."""
+    total = sources.agg(F.sum("_plays")).first()[0] or 0
+    bits = max(1, (total - 1).bit_length())
+    part, last = F.col("_part"), F.col("_plays") - 1
+    points = (sources.filter("_plays > 0").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(SLOTS_AT_ONCE).cast("bigint"))))
+              .repartition("_source", "_part")
+              .withColumn("_point", F.explode(F.sequence(F.col("_first") + part, F.col("_first") + F.least(part + SLOTS_AT_ONCE - 1, last)))))
+    # Turned around, a slot's number is its point; turned around again, the point is the slot.
+    slots = points.select("_source", "_blocks", "_lead", van_der_corput(F.col("_point"), bits).alias("_slot")).withColumn(
+        "_stretch", F.shiftright("_slot", max(0, bits - 12)))
+    stretches = slots.groupBy("_source", "_stretch").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_source", "_stretch", (F.sum("_n").over(Window.partitionBy("_source").orderBy("_stretch")) - F.col("_n")).alias("_before"))
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy("_source", "_stretch").orderBy("_slot")) - 1
+    return (slots.join(stretches, ["_source", "_stretch"]).withColumn("_rank", rank)
+            .groupBy("_source", ((F.col("_lead") + F.col("_rank")) % F.col("_blocks")).alias("_block"))
+            .agg(F.count(F.lit(1)).alias("plays"), (F.min("_slot") / float(1 << bits)).alias("at")))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block_words: int = BLOCK_WORDS,
@@ -111,25 +144,24 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block_words: int =
     word is first played)."""
     ensure_checkpoint_dir(docs.sparkSession)
     sizes = document_sizes(docs).checkpoint()
-    sources = schedule_blocks(source_targets(sizes, weights, max_repeats), block_words).checkpoint()
-    blocks, plays, lead, size = F.col("_blocks"), F.col("_plays"), F.col("_lead"), F.col("source_size")
+    sources = planned_plays(source_targets(sizes, weights, max_repeats), block_words).checkpoint()
+    blocks, size = F.col("_blocks"), F.col("source_size")
     # The first `longer` blocks have one word more than the others.
     words, longer = F.floor(size / blocks), size % blocks
     begin = lambda block: block * words + F.least(block, longer)
-    rounds, end = F.floor(plays / blocks), lead + plays % blocks
-    # Blocks played once more than the others: from `lead` on, going on at the first block after the last.
-    more = [(begin(lead), begin(F.least(end, blocks))), (F.lit(0), begin(F.greatest(end - blocks, F.lit(0))))]
-    within = lambda first, last: sum(F.greatest(F.least(last, b) - F.greatest(first, a), F.lit(0)) for a, b in more)
-    first, middle = F.col("_start"), F.col("_start") + F.floor(F.col("size") / 2)
-    block = F.when(middle < longer * (words + 1), F.floor(middle / (words + 1))).otherwise(
-        longer + F.floor(F.try_divide(middle - longer * (words + 1), words)))
-    some = F.col("size") > 0
-    zero = F.lit(0).cast("bigint")
-    return (place_documents(sizes).join(sources, "_source")
-            .withColumn("copies", F.when(some, rounds + within(middle, middle + 1)).otherwise(zero).cast("bigint"))
-            .select("doc_id", "_hash", "size", "source_size", "target",
-                    F.when(some, rounds * F.col("size") + within(first, first + F.col("size"))).otherwise(zero).cast("bigint").alias("taken"),
-                    "copies", F.when(F.col("copies") > 0, (F.pmod(block - lead, blocks) + F.col("_shift")) / plays).alias("place")))
+    holding = lambda word: F.when(word < longer * (words + 1), F.floor(word / (words + 1))).otherwise(
+        longer + F.floor(F.try_divide(word - longer * (words + 1), words)))
+    start, end, block = F.col("_start"), F.col("_start") + F.col("size"), F.col("_block")
+    covered = F.when(F.col("size") > 0, F.sequence(holding(start), holding(end - 1)))
+    middle = holding(start + F.floor(F.col("size") / 2)) == block
+    pieces = (place_documents(sizes).join(sources.select("_source", "source_size", "target", "_blocks"), "_source")
+              .withColumn("_block", F.explode_outer(covered))
+              .withColumns({"_words": F.least(end, begin(block + 1)) - F.greatest(start, begin(block)), "_middle": middle}))
+    of_middle = lambda column: F.max(F.when(F.col("_middle"), F.col(column)))
+    return (pieces.join(played_blocks(sources), ["_source", "_block"], "left")
+            .groupBy("doc_id", "_hash", "_place", "size", "source_size", "target")
+            .agg(F.coalesce(F.sum(F.col("_words") * F.col("plays")), F.lit(0)).alias("taken"),
+                 F.coalesce(of_middle("plays"), F.lit(0)).alias("copies"), of_middle("at").alias("place")).drop("_place"))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:

@@ -190,6 +190,29 @@ def test_small_sources_reach_their_targets(table):
     assert abs(sum(r.copies for r in mixing.mix(even).collect() if r.doc_id % 3 == 0) - 50) <= 10
 
 
+def test_mix_like_a_schedule_played_slot_by_slot(table):
+    """Every slot in turn: its point, the source there, and that source's next block, word by word."""
+    pick = random.Random(11)
+    sizes = [pick.choice([0, 1, 3, 40, 130]) for _ in range(50)]
+    docs = table([(i, "w " * n) for i, n in enumerate(sizes)], source=lambda i: f"s{i % 7}")
+    placed = {r.doc_id: r for r in mixing.place_documents(mixing.document_sizes(docs)).collect()}
+    plans = sorted(mixing.planned_plays(mixing.source_targets(mixing.document_sizes(docs)), 8).collect(), key=lambda r: r._number)
+    total = sum(p._plays for p in plans)
+    bits, taken, played = (total - 1).bit_length(), Counter(), Counter()
+    for slot in range(1 << bits):
+        point = int(f"{slot:0{bits}b}"[::-1], 2)
+        plan = next((p for p in plans if p._first <= point < p._first + p._plays), None)
+        if plan:
+            block = (plan._lead + played[plan._source]) % plan._blocks
+            played[plan._source] += 1
+            short, longer = divmod(plan.source_size, plan._blocks)
+            begin = block * short + min(block, longer)
+            for word in range(begin, begin + short + (block < longer)):
+                taken[next(i for i, r in placed.items() if r._source == plan._source and r._start <= word < r._start + r.size)] += 1
+    assert {r.doc_id: r.taken for r in mixing.mix(docs, block_words=8).collect()} == {i: taken[i] for i in range(50)}
+    assert all(played[p._source] == p._plays for p in plans)
+
+
 def test_wavelet_matrix():
     ids = np.random.default_rng(2).integers(0, 300, 3000)
     matrix = wavelet.WaveletMatrix(wavelet.build(ids, 9))
@@ -292,6 +315,25 @@ def test_pseudonyms_keep_format_and_turn_back(table, odd):
         assert sorted(images) == list(range(size)) and all(x != y for x, y in enumerate(images))
 
 
+def test_one_value_has_one_pseudonym_in_all_its_formats(table):
+    # Dates and numbers made up for the test.
+    days = [(y, m, d) for y in (1999, 2020) for m in range(1, 13) for d in (1, 9, 10, 12, 13, 28)]
+    forms = lambda y, m, d: [f"{y}-{m:02}-{d:02}", f"{d:02}/{m:02}/{y}", f"{d}.{m}.{y}", *([f"{m}/{d}/{y}"] if d > 12 else [])]
+    docs = table([(i, " ".join(forms(*day))) for i, day in enumerate(days)])
+    hidden = {r.doc_id: r.text for r in pseudonyms.pseudonymize(docs, b"key").collect()}
+    for i, day in enumerate(days):
+        y, m, d = map(int, hidden[i].split()[0].split("-"))
+        assert hidden[i] == " ".join(forms(y, m, d)) and (y, m, d) != day and len(hidden[i]) == len(" ".join(forms(*day)))
+    phones = "+1 017 555 7713 +10175557713 (017) 555-7713".replace(" +", "\n+").replace(" (", "\n(")
+    others = "1700000000123 9783161484100 4111111111111112"  # a time stamp, a book number, a wrong check digit
+    docs = table([(0, phones), (1, others), (2, hidden[5])])
+    found = {r.doc_id: r.text for r in pseudonyms.pseudonymize(docs, b"key").collect()}
+    own = [re.sub("[^0-9]", "", line)[-10:] for line in found[0].split("\n")]
+    assert len(set(own)) == 1 and own[0] != "0175557713" and found[0].startswith("+1 ") and found[1] == others
+    back = pseudonyms.pseudonymize(table([(2, hidden[5])]), b"key", reveal=True).first().text
+    assert back == " ".join(forms(*days[5]))
+
+
 def test_wrappers(spark):
     # Pages made up for the test: one host marks its article, the other does not.
     marked = ('<html><head><title>T</title></head><body><nav><a>Home</a></nav><article><h1>Title {0}</h1><p>One &amp; <b>tw</b>o<br>three'
