@@ -4,7 +4,8 @@ Strong secrets stand alone: an assigned password or token, an access key id, a
 long hexadecimal run.  Weak parts (a login name, a token-like word, an
 endpoint) are common in harmless text.  They are reported only when a
 complementary part lies within `SCOPE` characters: a secret completes an
-identifier or an endpoint, and the other way round.  The parts are brought
+identifier or an endpoint, and the other way round.  A token-like word must look
+random, and one inside an endpoint is part of its path.  The parts are brought
 together by an interval join on (document, scope bucket), so no document's
 parts are all compared with each other.
 
@@ -33,6 +34,8 @@ WEAK = {
     "endpoint": r"(?i:https?|wss?|ftp|ssh|jdbc:[a-z]{1,20}+)://[^\s\x22'<>]++|(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]{2,5})?(?![0-9.])",
 }
 KINDS = {**STRONG, **WEAK}
+# Digits among letters on both sides or letters among digits, as ordinary words don't have; or marks of an encoding.
+RANDOM = r"[A-Za-z][0-9]++[A-Za-z]|[0-9][A-Za-z]++[0-9]|[A-Za-z0-9][+=]|[A-Za-z]{12,}+[0-9]"
 SECRET, IDENTIFIER, PLACE = 1, 2, 4
 ROLE = {"assign": SECRET, "hex": SECRET, "word": SECRET, "access": IDENTIFIER, "login": IDENTIFIER, "endpoint": PLACE}
 MIN_ASSIGNED = 6
@@ -47,8 +50,8 @@ def _hits(text: Column, kind: str) -> Column:
         counts = F.lit(True)
         if kind == "assign":
             counts = F.length(F.regexp_extract(match, KINDS[kind], 2)) >= MIN_ASSIGNED
-        elif kind == "word":  # both a digit and a letter, anywhere in it
-            counts = match.rlike("[0-9]") & match.rlike("[A-Za-z]")
+        elif kind == "word":  # both a digit and a letter, anywhere in it, and mixed as in no ordinary word
+            counts = match.rlike("[0-9]") & match.rlike("[A-Za-z]") & match.rlike(RANDOM)
         return F.struct(F.length(gap).alias("gap"), F.length(match).alias("length"), counts.alias("counts"))
 
     none = F.array().cast("array<struct<gap:int,length:int,counts:boolean>>")
@@ -66,6 +69,16 @@ def _spans(scanned: DataFrame) -> DataFrame:
             .filter("hit.counts").select("_row", "kind", (F.col("end") - F.col("hit.length")).alias("start"), "end"))
 
 
+def _outside_endpoints(spans: DataFrame) -> DataFrame:
+    """The spans without token-like words that lie inside an endpoint."""
+    word, endpoint = (list(KINDS).index(kind) for kind in ("word", "endpoint"))
+    before = Window.partitionBy("_row").orderBy("start", F.col("end").desc(), F.col("kind").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    # An endpoint that holds the word comes before it in this order.
+    reached = F.max(F.when(F.col("kind") == endpoint, F.col("end"))).over(before)
+    inside = (F.col("kind") == word) & F.coalesce(reached >= F.col("end"), F.lit(False))
+    return spans.withColumn("_inside", inside).filter("NOT _inside").drop("_inside")
+
+
 def _linked(spans: DataFrame, scope: int) -> DataFrame:
     """The weak spans with a complementary part within `scope` characters, unless a strong secret covers them."""
     role = F.get(F.array(*[F.lit(ROLE[kind]) for kind in KINDS]), F.col("kind"))
@@ -98,7 +111,7 @@ def find_credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     scanned = (docs.select("doc_id", text.alias("text"))
                .select("doc_id", F.monotonically_increasing_id().alias("_row"), *[_hits(F.col("text"), k).alias(k) for k in KINDS])
                .checkpoint())
-    spans = _spans(scanned).checkpoint()
+    spans = _outside_endpoints(_spans(scanned)).checkpoint()
     found = spans.filter(F.col("kind") < len(STRONG)).unionAll(_linked(spans, scope))
     span = F.struct("start", "kind", "end")
     count = lambda kind: F.count(F.when(F.col("kind") == list(KINDS).index(kind), 1)).alias(f"n_{kind}")

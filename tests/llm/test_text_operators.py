@@ -289,6 +289,35 @@ def test_credentials(spark, table, odd):
     assert credentials.find_credentials(odd).count() == odd.count()
 
 
+def test_harmless_text_gives_no_span(table):
+    # Links and words made up for the test, and one split credential between links.
+    link = "https://docs.example/guides/{}/setup-2021-a1b2c3d4e5f6a7b8"
+    docs = table([(0, f"{link.format(1)} {link.format(2)}"), (1, f"the state-of-the-art-2020 report, see {link.format(3)}"),
+                  (2, f"{link.format(4)} user: maria99 and k3y5mat3rial77zz99"), (3, "login: maria99 for the year-end-report-2020-final")])
+    found = {r.doc_id: r.spans for r in credentials.find_credentials(docs).collect()}
+    assert [found[i] for i in (0, 1, 3)] == ["", "", ""]
+    assert [span.split(":")[0] for span in found[2].split(",")] == ["endpoint", "login", "word"]
+
+
+def test_base_spans_like_a_plain_search(table):
+    """Strong secrets in random texts, searched kind by kind."""
+    # Pieces made up for the test.
+    pick, rows = random.Random(12), []
+    parts = ["password", "PassWD", "api_key", "apikey", "token", "secret", '"', "'", " ", " ", ":", "=", "é", "\n", "AKIA", "Q7" * 8, "Q7" * 9,
+             "0123456789abcdef", "deadbeef", "hunter2", "abc", "x-y", "https://a.example/"]
+    for i in range(200):
+        rows.append((i, "".join(pick.choices(parts, k=pick.randrange(40)))))
+    assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+    expected = {}
+    for i, text in rows:
+        spans = [(m.start(), 0, m.end()) for m in assign.finditer(text) if len(m[2]) >= 6]
+        spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        expected[i] = ",".join(f"{('assign', 'access', 'hex')[k]}:{s}:{e}" for s, k, e in sorted(spans))
+    found = {r.doc_id: r.base_spans for r in credentials.find_credentials(table(rows)).collect()}
+    assert found == expected and sum(map(bool, expected.values())) > 60
+
+
 def test_long_keys_count_wherever_their_digit_is(table):
     # Credentials made up for the test.
     late, plain = "Qx" * 30 + "7z", "Qx" * 31
