@@ -138,7 +138,8 @@ def learn_grades(docs: DataFrame, rated: DataFrame, max_examples: int = MAX_EXAM
     examples = (rated.filter("grade IS NOT NULL").select("doc_id", F.col("grade").cast("int").alias("grade"))
                 .orderBy(F.xxhash64("doc_id"), "grade").limit(max_examples))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    found = (texts.join(examples, "doc_id").select("grade", "text")
+    # The examples are few by their limit, so the texts stay where they are.
+    found = (texts.join(F.broadcast(examples), "doc_id").select("grade", "text")
              .mapInArrow(_example_slots, "grade int, slots array<int>").toArrow())
     column = found["slots"].combine_chunks()
     flat, sizes = column.flatten().to_numpy(), column.value_lengths().to_numpy()

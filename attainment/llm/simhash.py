@@ -60,14 +60,15 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (bigint) of every row."""
+    """doc_id, text_hash and fingerprint (bigint) of every row."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t or b"", shingle_words) for t in batch["text"].cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(found, pa.int64())], ["doc_id", "text_hash", "fingerprint"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
+    text = F.col("text").cast("string")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    return texts.mapInArrow(hashed, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def _links(values: np.ndarray, groups: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,26 +133,29 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, block: in
     return lists.mapInArrow(compared, "a bigint, b bigint")
 
 
+def _with_component(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The fingerprinted rows with their component, named by one of its fingerprints."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    marked = fingerprints(docs, shingle_words).checkpoint()
+    distinct = marked.select("fingerprint").distinct().checkpoint()
+    components = connected_components(linked_fingerprints(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    return marked.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Per document: doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id
     that a chain of links reaches."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    marked = fingerprints(docs, shingle_words).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("_first")).checkpoint()
-    components = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_bits))
-    labelled = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
-    first = labelled.groupBy("component").agg(F.min("_first").alias("component_id"))
-    by_fingerprint = labelled.join(first, "component").select("fingerprint", "component_id")
-    return marked.join(by_fingerprint, "fingerprint").select(
+    found = _with_component(docs, shingle_words, max_bits)
+    first = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return found.join(first, "component").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """One document of each component, the one with the smallest doc_id; all columns as they are.
-
-    Of rows that repeat a doc_id one stays.  Rows without doc_id all stay, since nothing names them.
-    """
-    kept = near_duplicates(docs, **settings).filter("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return named.unionAll(docs.filter("doc_id IS NULL"))
+def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of each component, all columns as they are: the one with the smallest doc_id (null
+    last), and among rows that repeat it the one whose text has the smallest hash."""
+    place = [F.col("doc_id").isNull().alias("_none"), F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("_id")]
+    kept = (_with_component(docs, shingle_words, max_bits).groupBy("component")
+            .agg(F.min(F.struct(*place, F.col("text_hash").alias("_text"))).alias("kept")).select("kept.*"))
+    keyed = docs.withColumns({"_none": place[0], "_id": place[1], "_text": F.xxhash64(F.col("text").cast("string"))})
+    return keyed.join(kept, ["_none", "_id", "_text"], "left_semi").dropDuplicates(["_none", "_id", "_text"]).select(*docs.columns)
