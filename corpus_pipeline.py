@@ -4,6 +4,11 @@ Each stage takes (spark, docs, base), with `base` the folder of the tables, and
 works on all that the stage before it kept.  `run` writes every stage's result
 to the shared folder and reads it back, so that a later failure repeats only
 its own stage.
+
+Defined cases, for every stage: a null text counts as an empty one; a null
+doc_id or source is a value of its own; other columns pass through unread; an
+empty table gives an empty result.  Repeated rows are near-duplicates, so one
+of them stays.
 """
 
 from __future__ import annotations
