@@ -10,8 +10,9 @@ main text is: the slots and texts of the article elements, or, without such, of
 the smallest element that holds most of the text that changes from
 page to page.  An article or main element is taken only if enough of that text
 is in it.  Menus, adverts, forms, comments and the like are known by tag, role
-or class.  Texts that stand in one place on nearly every page are the template's
-own; that is counted over all different pages, not only the aligned ones.
+or class.  Outside articles, texts that stand in one place on nearly every page are
+the template's own, counted over all different pages, not only the aligned ones;
+elements that hold nothing else are left out.
 
 Defined cases: null and empty pages have the text ''; copies of a page are
 extracted alike; pages without a host in their url form one host; a page that
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
@@ -41,24 +43,32 @@ SMALL_ROWS = 50_000  # wrappers sent whole to every task, so that the pages stay
 MAIN_SHARE = 0.6  # of the changing text, in the element taken as the main one
 ARTICLE_SHARE = 0.25  # of the changing text, in elements marked as articles, to take them instead
 FIXED_SHARE = 0.9  # of the pages that have a text in the same place, to take it for the template's
-FIXED_PAGES, FIXED_ARTICLES = 3, 8  # pages needed to tell that, outside and inside articles
+FIXED_PAGES = 3  # needed to tell that
 
-RAW = "script|style|noscript|template|iframe|textarea|title|svg|math|object|canvas|audio|video|select|button"
-PIECES = re.compile(rf"(?s)<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*?(?:/>|>.*?(?:</\1\s*>|\Z))|<[!?][^>]*>"
-                    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|((?:[^<]|<(?![a-zA-Z/!?]))+|<)""", re.I)
+DEEPEST = 150  # elements nested further belong to the one at this depth
+ALIGNED_AT_ONCE = 500
+
+RAW = "script|style|noscript|template|iframe|textarea|title|svg|object|canvas|audio|video|select|button"
+INSIDE_TAG = r"""(?:[^<>"']|"[^"]*"|'[^']*')*+"""
+# Comments and raw elements; declarations; tags; tags that never end; text.  No part is read twice.
+PIECES = re.compile(rf"(?s)<!--.*?(?:-->|\Z)|<({RAW})\b{INSIDE_TAG}(?:(?<=/)>|>.*?(?:</\1\s*+>|\Z))|<[!?][^<>]*+>?"
+                    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)({INSIDE_TAG})>|</?[a-zA-Z][^<>]*+|([^<]++(?:<(?![a-zA-Z/!?])[^<]*+)*+|<)", re.I)
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
-             "time tt u var wbr".split())
+             "time tt u var wbr math mfenced mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+             "munderover semantics".split())
 CLOSES_PARAGRAPH = set("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
                        "main nav ol p pre section table ul".split())
+# Elements that hold text of their own, unlike those that hold other elements.
+HOLDS_TEXT = set("h1 h2 h3 h4 h5 h6 p li dt dd td th caption figcaption blockquote pre summary legend math".split())
 SIDE_TAGS = set("head nav footer aside form dialog menu".split())
 SIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
 # Words in class and id names that mark what surrounds an article.
 SIDE_NAMES = re.compile(
-    r"(?:^|[-_ ])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side-?bar|footer|"
+    r"(?:^|[-_ ])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav|nav(?:bar|igation|menu|links?)\w*|menus?|menubar|breadcrumbs?|sidebar\w*|side-?bar|footer|"
     r"site-header|page-header|masthead|topbar|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscri\w*|signup|login|"
-    r"share|sharing|social|comments?|comment-\w+|disqus|replies|reply|related|recommend\w*|widget|pagination|pager|toolbar|skip-link)"
+    r"share|sharing|social(?:-(?:media|links?|share|sharing|bar|buttons?|icons?|follow))?(?![-_][a-z])|comments?|comment-\w+|disqus|replies|reply|related|recommend\w*|widget|pagination|pager|toolbar|skip-link)"
     r"(?=$|[-_ 0-9])", re.I)
 
 
@@ -91,7 +101,7 @@ def _element(tag: str, attributes: str, parents: list[Node]) -> Node:
 def parse(html: str) -> Node:
     """The page as a tree.  Tags left open or closed twice do no harm; inline tags do not split text."""
     root = Node("page")
-    stack = [root]
+    stack, unopened = [root], Counter()  # by tag: open elements that have no node of their own
     for match in PIECES.finditer(html):
         closing, tag, attributes, text = match[2], match[3], match[4], match[5]
         if text is not None:
@@ -113,6 +123,9 @@ def parse(html: str) -> Node:
                     stack[-1].children.append(node)
                     stack.append(node)
                 continue
+            if closing and unopened[tag]:
+                unopened[tag] -= 1
+                continue
             if closing:
                 at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name.split(".")[0] == tag), 0)
                 if at:
@@ -123,6 +136,10 @@ def parse(html: str) -> Node:
             if tag in ("li", "td", "tr", "dt", "dd") and stack[-1].name.split(".")[0] == tag:
                 stack.pop()
             node = _element(tag, attributes, stack)
+            if len(stack) > DEEPEST and (not node.side or stack[-1].side):
+                stack[-1].children.append(Node("#", text="\n"))
+                unopened[tag] += not attributes.endswith("/")
+                continue
             stack[-1].children.append(node)
             if not attributes.endswith("/"):
                 stack.append(node)
@@ -153,7 +170,13 @@ def _group(nodes: list[Node]) -> list[Node]:
 
 
 def _align(a: list[Node], b: list[Node]) -> list[Node]:
-    """Align two sequences by their longest common subsequence; what only one has is optional."""
+    """Align two sequences by their longest common subsequence; what only one has is optional.
+
+    Long sequences are aligned part by part, which bounds the time and memory.
+    """
+    if parts := max(len(a), len(b)) // ALIGNED_AT_ONCE:
+        cut = lambda nodes, n: nodes[len(nodes) * n // (parts + 1): len(nodes) * (n + 1) // (parts + 1)]
+        return _group([node for n in range(parts + 1) for node in _align(cut(a, n), cut(b, n))])
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a) - 1, -1, -1):
         for j in range(len(b) - 1, -1, -1):
@@ -257,11 +280,31 @@ def _found(node: Node, regions: Collection[str], path: str = "") -> Iterator[tup
                 yield from _found(child, regions, f"{path}/{child.name}")
 
 
+def _kept(node: Node, path: str, fixed: Collection[int]) -> tuple[list[str], bool]:
+    """The texts of a region's element, and whether any is its page's own.
+
+    Elements that hold only texts of the template, such as a menu without a
+    name, are left out; a fixed heading or remark beside a page's own text stays.
+    """
+    texts, own = [], False
+    for child in node.children:
+        if child.name == "#":
+            if text := _clean(child.text):
+                texts.append(text)
+                own = own or _key(path, text) not in fixed
+        elif not child.side:
+            inner, changes = _kept(child, f"{path}/{child.name}", fixed)
+            if changes or child.name.split(".")[0] in HOLDS_TEXT:
+                texts += inner
+            own = own or changes
+    return texts, own
+
+
 def extract(html: str, regions: Collection[str], fixed: Collection[int]) -> str:
     """The main text of a page: its blocks in order, joined by one space."""
     page = parse(html)
     found = list(_found(page, regions)) or list(_found(page, main_regions(_prepared(page, fixed))))
-    return " ".join(text for path, node in found for key, text in _texts(node, path) if key not in fixed)
+    return " ".join(text for path, node in found for text in _kept(node, path, fixed)[0])
 
 
 def template(html: Column) -> Column:
@@ -290,8 +333,10 @@ def template_texts(distinct: DataFrame) -> DataFrame:
     """
     sizes = distinct.groupBy("host", "_template").agg(F.count(F.lit(1)).alias("_pages"))
     hosts = sizes.groupBy("host").agg(F.sum("_pages").alias("_host_pages"))
-    needed = F.when(F.col("_text") % 2 == 0, FIXED_PAGES).otherwise(FIXED_ARTICLES)
-    common = (distinct.select("host", "_template", F.explode("_texts").alias("_text"))
+    needed = F.lit(FIXED_PAGES)
+    sizes = bounded_broadcast(sizes, sizes.count(), SMALL_ROWS)
+    # What stands inside an article is never the template's.
+    common = (distinct.select("host", "_template", F.explode("_texts").alias("_text")).filter(F.col("_text") % 2 == 0)
               .groupBy("host", "_template", "_text").agg(F.count(F.lit(1)).alias("_held"))
               .join(sizes, ["host", "_template"]).filter(F.col("_held") >= FIXED_SHARE * F.col("_pages")))
     told = (common.groupBy("host", "_text").agg(F.max("_held").alias("_most"), F.sum("_held").alias("_all")).join(hosts, "host")

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -401,10 +402,41 @@ def test_template_texts_are_counted_over_different_pages(spark):
     pages += [(i, "https://b.example/", f"{menu}<div class='y'><p>Note {i} is written here</p></div>{end}") for i in range(70, 72)]
     found = {r.page_id: r.text for r in wrappers.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert "The only story" in found[3]
-    assert found[20] == "Story 20 is told here"
+    assert found[20] == "Story 20 is told here Read on"  # nothing inside an article is dropped
     assert found[70] == "Note 70 is written here" and found[71] == "Note 71 is written here"
 
 
+def extracted(spark, pages):
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    return {r.page_id: r.text for r in wrappers.extract_pages(frame).collect()}
+
+
+def test_repeated_headings_and_harmless_names_stay(spark):
+    # Recipes made up for the test, on a host that marks articles and one that does not.
+    recipe = "<h1>Soup {0}</h1><h2>Ingredients</h2><ul><li>{0} leeks</ul><h2>Method</h2><section class='social-history'><p>Cook {0} hours</p></section><math><mi>x</mi>=<mn>{0}</mn></math>"
+    menu = "<div class='x'><div>Our site</div><div>Every recipe since long ago</div></div>"
+    pages = [(i, "https://a.example/", f"<body>{menu}<article>{recipe.format(i)}</article>") for i in range(20)]
+    pages += [(i, "https://b.example/", f"<body>{menu}<div class='navy'>{recipe.format(i)}</div>") for i in range(20, 40)]
+    found = extracted(spark, pages)
+    assert all(text == f"Soup {i} Ingredients {i} leeks Method Cook {i} hours x={i}" for i, text in found.items()) and len(found) == 40
+
+
+def test_the_wrapper_finds_what_one_page_does_not_tell(spark):
+    # Pages made up for the test: a long menu without a name, and a short note of the page's own.
+    menu = "<div class='x'>" + "<p>All about our very long list of services</p>" * 5 + "</div>"
+    pages = [(i, "https://a.example/", f"<body>{menu}<div class='y'><p>Note {i} is here</p></div>") for i in range(12)]
+    assert extracted(spark, pages) == {i: f"Note {i} is here" for i in range(12)}
+    assert "services" in wrappers.extract(pages[0][2], set(), set())
+
+
+def test_broken_and_deep_pages_take_little_time(spark):
+    start = time.monotonic()
+    deep = "<div>" * 10_000 + "deep text" + "</div>" * 10_000
+    pages = [deep, "<a " * 350_000, "<script " * 120_000, "<a '" * 200_000, "<!x " * 250_000, "<h2>a</h2><p>b</p>" * 4000]
+    found = extracted(spark, [(i, "https://a.example/", html) for i, html in enumerate(pages)])
+    assert found[0] == "deep text" and found[1] == "" and found[5].startswith("a b a b") and time.monotonic() - start < 90
+
+
 def test_empty_tables(spark, odd):
     none = odd.limit(0)
     bench, labels = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "doc_id long, quality int, toxic int")
