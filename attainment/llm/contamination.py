@@ -23,11 +23,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attainment.sources.workspace import ensure_checkpoint_dir
+
 WINDOW = 10
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 1 << 21  # of benchmark text, held by every worker; one block at a time
 SHARD_BYTES = 4_000_000
 # ASCII other than letters and digits separates words; capitals become small.
 FOLD = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).translate(
@@ -138,6 +141,14 @@ def query_blocks(benchmark: DataFrame, window: int = WINDOW, block_bytes: int =
         yield Queries(sorted(zip(rows["item_id"].to_pylist(), rows["text"].cast(pa.binary()).to_pylist())), window)
 
 
+def _finished(found: DataFrame, shared: Broadcast) -> DataFrame:
+    """What was found so far, written out, so that the block behind it can leave all memories before the next one."""
+    ensure_checkpoint_dir(found.sparkSession)
+    written = found.checkpoint()
+    shared.destroy()
+    return written
+
+
 MATCH_SCHEMA = "doc_id bigint, text string, n_words bigint, hit_words array<int>, items array<string>, longest_match bigint"
 
 
@@ -148,7 +159,8 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, bl
     found = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.lit(0).cast("bigint").alias("n_words"), *[F.array().cast(kind).alias(name) for name, kind in none.items()],
                         F.lit(0).cast("bigint").alias("longest_match"))
-    for block in query_blocks(benchmark, window, block_bytes):
+    for number, block in enumerate(query_blocks(benchmark, window, block_bytes)):
+        found = _finished(found, shared) if number else found
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def matched(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -170,7 +182,8 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, bl
 
 def without_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents, all columns as they are, in which no benchmark window occurs."""
-    for block in query_blocks(benchmark, window, block_bytes):
+    for number, block in enumerate(query_blocks(benchmark, window, block_bytes)):
+        docs = _finished(docs, shared) if number else docs
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
