@@ -131,7 +131,7 @@ def played_blocks(sources: DataFrame) -> DataFrame:
     stretches = slots.groupBy("_source", "_stretch").agg(F.count(F.lit(1)).alias("_n")).select(
         "_source", "_stretch", (F.sum("_n").over(Window.partitionBy("_source").orderBy("_stretch")) - F.col("_n")).alias("_before"))
     rank = F.col("_before") + F.row_number().over(Window.partitionBy("_source", "_stretch").orderBy("_slot")) - 1
-    return (slots.join(stretches, ["_source", "_stretch"]).withColumn("_rank", rank)
+    return (slots.hint("merge").join(stretches, ["_source", "_stretch"]).withColumn("_rank", rank)
             .groupBy("_source", ((F.col("_lead") + F.col("_rank")) % F.col("_blocks")).alias("_block"))
             .agg(F.count(F.lit(1)).alias("plays"), (F.min("_slot") / float(1 << bits)).alias("at")))
 
@@ -158,7 +158,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block_words: int =
               .withColumn("_block", F.explode_outer(covered))
               .withColumns({"_words": F.least(end, begin(block + 1)) - F.greatest(start, begin(block)), "_middle": middle}))
     of_middle = lambda column: F.max(F.when(F.col("_middle"), F.col(column)))
-    return (pieces.join(played_blocks(sources), ["_source", "_block"], "left")
+    # Its size can't be told from the sources it is made of, so it must not be broadcast.
+    return (pieces.join(played_blocks(sources).hint("merge"), ["_source", "_block"], "left")
             .groupBy("doc_id", "_hash", "_place", "size", "source_size", "target")
             .agg(F.coalesce(F.sum(F.col("_words") * F.col("plays")), F.lit(0)).alias("taken"),
                  F.coalesce(of_middle("plays"), F.lit(0)).alias("copies"), of_middle("at").alias("place")).drop("_place"))
