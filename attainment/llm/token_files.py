@@ -24,14 +24,15 @@ from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attainment.llm.wavelet import WaveletMatrix, build
 
 SHARD_TOKENS = 1 << 20
-CACHED_WORDS = 1_200_000
-CACHED_PARTS = 1_500_000
+CACHED_WORDS = 1_000_000
+CACHED_PARTS = 800_000
 # A line that is one run of Latin letters, then ASCII punctuation other than an apostrophe.
 LETTERS_THEN_MARKS = re.compile(
     rb"^((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)$", re.MULTILINE)
@@ -64,18 +65,23 @@ class WordEncoder:
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text, packed as little-endian integers of `kind`."""
-        split = [text.split() for text in texts]
-        new = set()
-        for words in split:
-            new.update(filterfalse(self.words.__contains__, words))
-        if len(self.words) + len(new) > CACHED_WORDS:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, packed as little-endian integers of `kind`.
+
+        The words of all texts are told apart and put together again by Arrow;
+        only the distinct ones are looked up here.
+        """
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
+        if len(self.words) + len(distinct) > CACHED_WORDS:
             self.words.clear()
-            new = set().union(*split)
-        self._learn(new)
-        look_up = self.words.__getitem__
-        return [b"".join(map(look_up, words)) for words in split]
+        self._learn(set(filterfalse(self.words.__contains__, distinct)))
+        ids = pa.array(list(map(self.words.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+        _, offsets, data = ids.buffers()
+        places = np.frombuffer(offsets, np.int64)[ids.offset + split.offsets.to_numpy() - split.offsets[0].as_py()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        packed = memoryview(data) if data else b""
+        return [bytes(packed[a:b]) for a, b in zip(places, places[1:])]
 
     def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
@@ -84,8 +90,9 @@ class WordEncoder:
     def _learn(self, words: set[bytes]) -> None:
         if len(self.parts) + len(words) > CACHED_PARTS:
             self.parts.clear()
-        plain = LETTERS_THEN_MARKS.findall(b"\n".join(words))
-        if letters := list({run.lower() for run, _ in plain}.difference(self.parts)):
+        lines = b"\n".join(words)
+        plain, small = LETTERS_THEN_MARKS.findall(lines), LETTERS_THEN_MARKS.findall(lines.lower())
+        if letters := list({run for run, _ in small}.difference(self.parts)):
             ids = self._ids([b" ".join(letters)])[0]
             ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * self.kind.itemsize).tolist()
             packed = ids.tobytes()
@@ -93,7 +100,8 @@ class WordEncoder:
         marks = list({m for _, m in plain}.difference(self.parts))
         self.parts.update(zip(marks, [ids.tobytes() for ids in self._ids(marks)]))
         parts = self.parts
-        self.words.update({run + m: parts[run.lower()] + parts[m] for run, m in plain})
+        self.words.update(zip([run + m for run, m in plain], [parts[run] + parts[m] for run, m in small]))
+        self.words[b""] = b""
         odd = list(words.difference(self.words))
         self.words.update(zip(odd, [ids.tobytes() for ids in self._ids(odd)]))
 
@@ -110,10 +118,6 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return _ENCODERS[key]
 
 
-def _text_bytes(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
-    return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
-
-
 def _shards(batches: Iterator[pa.RecordBatch], vocabulary, end_id: int, shard_tokens: int) -> Iterator[pa.RecordBatch]:
     import os
 
@@ -135,7 +139,7 @@ def _shards(batches: Iterator[pa.RecordBatch], vocabulary, end_id: int, shard_to
             pa.array([planes], pa.binary())], ["part", "seq", "doc_ids", "doc_tokens", "n_tokens", "planes"])
 
     for batch in batches:
-        for doc_id, packed in zip(batch["doc_id"].to_pylist(), encoder.encode(_text_bytes(batch["text"]))):
+        for doc_id, packed in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             ids.append(doc_id)
             tokens.append(packed + end)
             size += len(packed) // encoder.kind.itemsize + 1
