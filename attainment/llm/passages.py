@@ -14,6 +14,10 @@ segment.
 2. Segments whose hash is marked are sent to their hash range.  A segment that
    repeats one of a smaller document of the same task is settled there and not
    sent, so a passage that a third of all documents share arrives once per task.
+   A phrase shorter than `width` that many documents hold in different
+   surroundings would gather all of them at its hash.  The segments of such
+   crowded hashes are cut into single strings, which go to a range by all their
+   bytes: equal ones still meet, and the rest spread out.
 3. Per range, deep-shallow sorting (see `suffix_sort`) brings equal strings
    together; all but those of the smallest document are marked as removed.
 
@@ -26,7 +30,7 @@ Only `doc_id` and `text` are read.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,10 @@ WIDTH = 50
 GRAM = 16
 PIECE_BYTES = 2_000_000
 RANGE_BYTES = 8_000_000
+# A hash with more segments than this is crowded; as many segments make about one range.
+CROWD = 100_000
+# Hashes with fewer segments in a piece are listed once or twice, whatever their number.
+FREQUENT = 8
 BITMAP_BITS = 1 << 28
 PAD = 64
 
@@ -90,12 +98,23 @@ class Piece:
         end = np.append(begin[1:], total)[inside]
         self.begin, self.doc = begin[inside], doc[inside]
         self.length = end - self.begin + width - 1
+        self.width = width
         # Minimums are small numbers; multiplied out they fill all ranges alike.
         mixed = smallest[self.begin] * np.uint64(0xD6E8FEB86659FD93)
         self.hash = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
+    def strings(self, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Begin, document and hash of each single string of some segments; the hash covers all its bytes."""
+        count = self.length[segments] - self.width + 1
+        begin = np.arange(count.sum()) + np.repeat(self.begin[segments] - (np.cumsum(count) - count), count)
+        grams, mixed = _gram_hashes(self.data), np.zeros(len(begin), np.uint64)
+        for offset in (*range(0, self.width - GRAM, GRAM), self.width - GRAM):
+            mixed = (mixed ^ grams[begin + offset]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(32)
+        return begin, np.repeat(self.doc[segments], count), mixed * np.uint64(0xD6E8FEB86659FD93)
 
-def _pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Piece]:
+
+def _pieces(batches: Iterator[pa.RecordBatch], width: int, piece_bytes: int) -> Iterator[Piece]:
     ids, copies, texts, size = [], [], [], 0
     for batch in batches:
         for doc_id, copy, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "copy")), batch["text"].cast(pa.binary()).to_pylist()):
@@ -103,7 +122,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Piece]:
             copies.append(copy)
             texts.append(text)
             size += len(text)
-            if size >= PIECE_BYTES:
+            if size >= piece_bytes:
                 yield Piece(ids, copies, texts, width)
                 ids, copies, texts, size = [], [], [], 0
     if ids:
@@ -122,26 +141,38 @@ def _by_range(ranges: np.ndarray) -> Iterator[tuple[int, slice]]:
 
 
 def _hash_rows(pieces: Iterator[Piece], ranges: int) -> Iterator[pa.RecordBatch]:
-    """Per piece and range: the low halves of its distinct hashes, and those that several documents have."""
+    """Per piece and range: the low halves of its distinct hashes.  Those that several documents have are
+    listed twice, and frequent ones as often as they have different segments."""
     for piece in pieces:
         order = np.lexsort((piece.doc, piece.hash))
         hashes, doc = piece.hash[order], piece.doc[order]
         same = np.append(False, hashes[1:] == hashes[:-1])
         several = np.unique(hashes[1:][same[1:] & (piece.ids[doc[1:]] != piece.ids[doc[:-1]])])
+        size = np.diff(np.append(np.flatnonzero(~same), len(hashes)))
+        often = order[np.repeat(size >= FREQUENT, size)]
+        different = np.unique(np.stack([piece.hash[often], _content(piece.data, piece.begin[often], piece.length[often])]), axis=1)[0]
         # A hash listed twice counts as shared.
-        listed = np.sort(np.concatenate([hashes[~same], several]))
+        listed = np.sort(np.concatenate([hashes[~same], several, different]))
         rows = [(r, listed[part].astype(np.uint32).tobytes()) for r, part in _by_range(_range(listed, ranges))]
         yield pa.RecordBatch.from_arrays([pa.array([r for r, _ in rows], pa.int32()), pa.array([b for _, b in rows], pa.binary())],
                                          ["range", "hashes"])
 
 
-def _shared_bits(table: pa.Table, slice_bits: int) -> pa.Table:
-    """The bitmap slice of one range."""
+def _shared_bits(table: pa.Table, slice_bits: int, crowd: int) -> pa.Table:
+    """The bitmap slices of one range: a bit per shared hash, and a bit per byte of these that holds a crowded one."""
     listed = np.sort(np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint32))
-    shared = listed[1:][listed[1:] == listed[:-1]].astype(np.uint64)
-    bits = np.zeros(slice_bits, bool)
-    bits[(shared * np.uint64(slice_bits) >> np.uint64(32)).astype(np.int64)] = True
-    return pa.table({"range": table["range"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    def packed(repeats: int, per_bit: int) -> pa.Array:
+        found = listed[repeats:][listed[repeats:] == listed[: max(0, len(listed) - repeats)]].astype(np.uint64)
+        bits = np.zeros(slice_bits // per_bit, bool)
+        bits[(found * np.uint64(slice_bits) >> np.uint64(32)).astype(np.int64) // per_bit] = True
+        return pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())
+
+    return pa.table({"range": table["range"][:1], "shared": packed(1, 1), "crowded": packed(crowd, 8)})
+
+
+def _bit(bitmap: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return (bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _bytes_of(data: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -150,18 +181,22 @@ def _bytes_of(data: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.nda
     return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - (ends - length), length)]
 
 
-def _settled(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
-    """Segments that repeat one of a smaller document in the piece: a mask."""
-    data, begin, length = piece.data, piece.begin, piece.length
+def _content(data: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """A number from the length and three words of each segment: equal segments agree in it."""
     words = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    return words[begin] * np.uint64(3) ^ words[begin + length // 2] * np.uint64(5) ^ words[begin + length - 8] ^ length.astype(np.uint64)
+
+
+def _settled(piece: Piece, begin: np.ndarray, length: np.ndarray, doc: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Segments (in ascending order) that repeat one of a smaller document in the piece: a mask."""
     # Candidates agree in hash, length and three words; their bytes are then compared in full.
-    sample = words[begin] * np.uint64(3) ^ words[begin + length // 2] * np.uint64(5) ^ words[begin + length - 8] ^ length.astype(np.uint64)
-    order = np.lexsort((np.arange(len(begin)), sample, piece.hash))
-    same = np.append(False, (piece.hash[order][1:] == piece.hash[order][:-1]) & (sample[order][1:] == sample[order][:-1])
+    data, sample = piece.data, _content(piece.data, begin, length)
+    order = np.lexsort((np.arange(len(begin)), sample, hashes))
+    same = np.append(False, (hashes[order][1:] == hashes[order][:-1]) & (sample[order][1:] == sample[order][:-1])
                      & (length[order][1:] == length[order][:-1]))
     first = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
     again, model = order[same], order[first[same]]
-    smaller = piece.ids[piece.doc[model]] < piece.ids[piece.doc[again]]
+    smaller = piece.ids[doc[model]] < piece.ids[doc[again]]
     again, model = again[smaller], model[smaller]
     mask = np.zeros(len(begin), bool)
     if len(again):
@@ -175,27 +210,34 @@ SEGMENT_SCHEMA = "range int, doc_ids binary, copies binary, counts binary, begin
 SPAN_SCHEMA = "doc_id bigint, copy bigint, begin int, end int"
 
 
-def _segment_rows(pieces: Iterator[Piece], ranges: int, bitmap) -> Iterator[pa.RecordBatch]:
+def _segment_rows(pieces: Iterator[Piece], ranges: int, bitmaps) -> Iterator[pa.RecordBatch]:
     """Marked segments by range.  Settled ones travel without their bytes, under negative numbers."""
-    bits = np.frombuffer(bitmap.value, np.uint8)
-    slice_bits = 8 * len(bits) // ranges
+    shared, crowded = (np.frombuffer(part, np.uint8) for part in bitmaps.value)
+    slice_bits = 8 * len(shared) // ranges
     for piece in pieces:
+        here = -1 - int(piece.ids[0]) % ranges
         where = _range(piece.hash, ranges)
         low = piece.hash & np.uint64(0xFFFFFFFF)
         bit = where * slice_bits + (low * np.uint64(slice_bits) >> np.uint64(32)).astype(np.int64)
-        marked = (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
-        settled = _settled(piece)
-        where[settled] = -1 - int(piece.ids[0]) % ranges
-        chosen = np.flatnonzero(marked | settled)
-        chosen = chosen[np.argsort(where[chosen], kind="stable")]
+        marked = _bit(shared, bit)
+        settled = _settled(piece, piece.begin, piece.length, piece.doc, piece.hash)
+        where[settled] = here
+        crowd = marked & ~settled & _bit(crowded, bit >> 3)
+        chosen = (marked | settled) & ~crowd
+        begin, length, doc, where = piece.begin[chosen], piece.length[chosen], piece.doc[chosen], where[chosen]
+        if crowd.any():
+            single, owner, hashes = piece.strings(np.flatnonzero(crowd))
+            whole = np.full(len(single), piece.width)
+            target = np.where(_settled(piece, single, whole, owner, hashes), here, _range(hashes, ranges))
+            begin, length, doc, where = map(np.concatenate, ((begin, single), (length, whole), (doc, owner), (where, target)))
+        order = np.lexsort((begin, where))
+        begin, length, doc, where = begin[order], length[order], doc[order], where[order]
         rows = []
-        for r, part in _by_range(where[chosen]):
-            own = chosen[part]
-            docs, counts = np.unique(piece.doc[own], return_counts=True)
-            begin, length = piece.begin[own], piece.length[own]
-            text = b"" if r < 0 else _bytes_of(piece.data, begin, length).tobytes()
+        for r, part in _by_range(where):
+            docs, counts = np.unique(doc[part], return_counts=True)
+            text = b"" if r < 0 else _bytes_of(piece.data, begin[part], length[part]).tobytes()
             rows.append((r, piece.ids[docs].tobytes(), piece.copies[docs].tobytes(), counts.astype(np.int32).tobytes(),
-                         (begin - piece.doc_start[piece.doc[own]]).astype(np.int32).tobytes(), length.astype(np.int32).tobytes(), text))
+                         (begin[part] - piece.doc_start[doc[part]]).astype(np.int32).tobytes(), length[part].astype(np.int32).tobytes(), text))
         yield pa.RecordBatch.from_arrays([pa.array([row[0] for row in rows], pa.int32()),
                                           *[pa.array([row[k] for row in rows], pa.binary()) for k in range(1, 7)]],
                                          [part.split()[0] for part in SEGMENT_SCHEMA.split(", ")])
@@ -240,18 +282,29 @@ def _documents(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("copy"), text.alias("text"))
 
 
-def repeated_spans(docs: DataFrame, width: int = WIDTH, bitmap_bits: int = BITMAP_BITS) -> DataFrame:
-    """doc_id, copy, begin, end: byte spans to remove; they may overlap."""
-    spark = docs.sparkSession
+def _segment_sender(texts: DataFrame, width: int, ranges: int, bitmap_bits: int, piece_bytes: int,
+                    crowd: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Find shared and crowded hashes; returns the function that turns texts into segments by range."""
+    slice_bits = max(64, bitmap_bits // ranges // 64 * 64)
+    hashes = texts.mapInArrow(lambda batches: _hash_rows(_pieces(batches, width, piece_bytes), ranges), "range int, hashes binary")
+    slices = {row["range"]: row for row in hashes.groupBy("range").applyInArrow(
+        lambda table: _shared_bits(table, slice_bits, crowd), "range int, shared binary, crowded binary").collect()}
+    bitmaps = texts.sparkSession.sparkContext.broadcast([
+        b"".join(bytes(slices[r][name]) if r in slices else bytes(slice_bits // per_byte) for r in range(ranges))
+        for name, per_byte in (("shared", 8), ("crowded", 64))])
+    return lambda batches: _segment_rows(_pieces(batches, width, piece_bytes), ranges, bitmaps)
+
+
+def repeated_spans(docs: DataFrame, width: int = WIDTH, bitmap_bits: int = BITMAP_BITS, piece_bytes: int = PIECE_BYTES,
+                   range_bytes: int = RANGE_BYTES, crowd: int = CROWD) -> DataFrame:
+    """doc_id, copy, begin, end: byte spans to remove; they may overlap.
+
+    The sizes decide only how the work is dealt, not its result.
+    """
     texts = _documents(docs).filter((F.octet_length("text") >= width) & F.col("doc_id").isNotNull())
     total = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    ranges = 1 + total // RANGE_BYTES
-    slice_bits = max(64, bitmap_bits // ranges // 8 * 8)
-    hashes = texts.mapInArrow(lambda batches: _hash_rows(_pieces(batches, width), ranges), "range int, hashes binary")
-    slices = {row["range"]: bytes(row["bits"]) for row in hashes.groupBy("range").applyInArrow(
-        lambda table: _shared_bits(table, slice_bits), "range int, bits binary").collect()}
-    bitmap = spark.sparkContext.broadcast(b"".join(slices.get(r, bytes(slice_bits // 8)) for r in range(ranges)))
-    segments = texts.mapInArrow(lambda batches: _segment_rows(_pieces(batches, width), ranges, bitmap), SEGMENT_SCHEMA)
+    ranges = 1 + total // range_bytes
+    segments = texts.mapInArrow(_segment_sender(texts, width, ranges, bitmap_bits, piece_bytes, crowd), SEGMENT_SCHEMA)
     return segments.groupBy("range").applyInArrow(
         lambda table: pa.Table.from_batches([_removed_spans(table, width)]), SPAN_SCHEMA)
 
@@ -268,9 +321,9 @@ def _cut(text: bytes, spans: list[dict]) -> tuple[int, int, bytes]:
     return removed, runs, b"".join([*kept, text[end:]])
 
 
-def remove_repeats(docs: DataFrame, width: int = WIDTH, bitmap_bits: int = BITMAP_BITS) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = WIDTH, **sizes: int) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept (the
-    remaining bytes, joined)."""
+    remaining bytes, joined).  For `sizes` see `repeated_spans`."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].cast(pa.binary()).to_pylist()
@@ -280,6 +333,6 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, bitmap_bits: int = BITMA
                  for k, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    spans = repeated_spans(docs, width, bitmap_bits).groupBy("doc_id", "copy").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    spans = repeated_spans(docs, width, **sizes).groupBy("doc_id", "copy").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     return (_documents(docs).join(spans, ["doc_id", "copy"], "left").select("doc_id", "text", "spans")
             .mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))

@@ -66,14 +66,34 @@ def removed_by_brute_force(rows):
     return out
 
 
-@pytest.mark.parametrize("piece_bytes", [1500, 2_000_000])
-def test_repeated_passages(corpus, odd, piece_bytes, monkeypatch):
-    for docs in (corpus, odd.filter("doc_id IS NOT NULL AND length(text) < 1000 OR text IS NULL")):
-        monkeypatch.setattr(passages, "PIECE_BYTES", piece_bytes)
-        found = passages.remove_repeats(docs)
+@pytest.fixture(scope="module")
+def phrases(table):
+    """Texts that mostly share a phrase of 30 bytes in different surroundings, and sometimes more."""
+    phrase, opening = prose(5, 9)[:30], prose(6, 15)
+    return table([(i, f"{opening if i % 7 == 0 else prose(500 + i, 12)} {phrase} {prose(700 + i % 40, 12)}") for i in range(120)])
+
+
+@pytest.mark.parametrize("sizes", [{}, {"piece_bytes": 1500}, {"piece_bytes": 1500, "range_bytes": 700, "crowd": 2},
+                                   {"range_bytes": 3000, "crowd": 20, "bitmap_bits": 4096}])
+def test_repeated_passages(corpus, odd, phrases, sizes):
+    for docs in (corpus, phrases, odd.filter("doc_id IS NOT NULL AND length(text) < 1000 OR text IS NULL")):
+        found = passages.remove_repeats(docs, **sizes)
         assert Counter((r[0], r[1], r[2], r[3], bytes(r[4])) for r in found.collect()) == removed_by_brute_force(texts(docs))
 
 
+def test_a_common_phrase_is_spread_over_ranges(table):
+    phrase, ranges = prose(8, 12)[:45], 40
+    docs = passages._documents(table([(i, f"{prose(900 + i, 12)} {phrase} {prose(1200 + i, 12)}") for i in range(120)]))
+
+    def fullest(crowd):
+        sender = passages._segment_sender(docs, 50, ranges, 1 << 20, 4000, crowd)
+        sent = docs.mapInArrow(sender, passages.SEGMENT_SCHEMA).filter("range >= 0")
+        sizes = [r.n for r in sent.groupBy("range").agg(F.sum(F.octet_length("lengths")).alias("n")).collect()]
+        return max(sizes) / sum(sizes)
+
+    assert fullest(crowd=1000) > 0.4 and fullest(crowd=20) < 0.1
+
+
 def test_texts_without_id_keep_every_byte(odd):
     kept = passages.remove_repeats(odd).filter("doc_id IS NULL").first()
     assert (kept.n_removed, bytes(kept.kept)) == (0, b"no id here")
