@@ -67,6 +67,16 @@ def nan_to_null(column: str) -> F.Column:
     return F.when(F.isnan(F.col(column)), F.lit(None).cast("double")).otherwise(F.col(column)).alias(column)
 
 
+def with_sample_dates(results: DataFrame) -> DataFrame:
+    """Results with `DateSampled` parsed to a date.
+
+    Called before versions are compared: the date then crosses the shuffle as a
+    value, and the filters and tags after it do not each parse the text again.
+    """
+    kind = results.schema["DateSampled"].dataType.simpleString()
+    return results.withColumn("DateSampled", as_sample_date(F.col("DateSampled"), kind))
+
+
 def parse_dates(samples: DataFrame, column: str = "CollectionDate") -> DataFrame:
     """Parse the sample date; unreadable text becomes NULL, NaN results NULL."""
     kind = samples.schema[column].dataType.simpleString()

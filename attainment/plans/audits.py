@@ -22,7 +22,7 @@ def station_sample_inventory(spark: SparkSession, base: str) -> DataFrame:
 
 def au_yearly_sample_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Usable E. coli samples per unit and calendar year."""
-    return au.yearly_matrix(parse_dates(Inputs(spark, base).samples))
+    return au.yearly_matrix(parse_dates(Inputs(spark, base).dated_samples))
 
 
 def parameter_spelling_audit(spark: SparkSession, base: str) -> DataFrame:

@@ -104,7 +104,7 @@ def cycle_samples(samples: DataFrame, cycles: DataFrame) -> DataFrame:
 def all_cycle_verdicts(inputs: Inputs, cycles: DataFrame) -> DataFrame:
     """Final verdicts of every cycle as one job, the cycle as a leading key."""
     rules = inputs.rules
-    rows = cycle_samples(inputs.samples, cycles)
+    rows = cycle_samples(inputs.dated_samples, cycles)
     base_year = F.year("por_start")
     tagged = tag_seasons(rows, rules, base_year=base_year)
     tagged_gm = tag_seasons(rows, rules, small_watershed_override=False, with_instance=False)

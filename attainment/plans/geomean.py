@@ -8,7 +8,7 @@ from attainment.operators import geomean as gm
 from attainment.operators.censored import censored_geomean
 from attainment.operators.current import latest_matching
 from attainment.operators.intervals import mean_intervals
-from attainment.operators.samples import RESULT_FIELDS, extract_samples, usable_condition, within_period
+from attainment.operators.samples import RESULT_FIELDS, extract_samples, usable_condition, with_sample_dates, within_period
 from attainment.operators.tagging import tag_seasons
 from attainment.plans.inputs import Inputs
 from attainment.rules import Rules
@@ -110,7 +110,7 @@ def pairing_geometric_mean(spark: SparkSession, base: str) -> DataFrame:
 def censored_geometric_mean(spark: SparkSession, base: str) -> DataFrame:
     """Overall geometric mean per pairing, with results marked `<` taken as below their limit."""
     inputs = Inputs(spark, base)
-    current = latest_matching(inputs.results, usable_condition(inputs.rules), (*RESULT_FIELDS, "Qualifier"))
+    current = latest_matching(with_sample_dates(inputs.results), usable_condition(inputs.rules), (*RESULT_FIELDS, "Qualifier"))
     marked = within_period(extract_samples(current, inputs.sites, inputs.units, inputs.rules, ("Qualifier",)), inputs.rules)
     tagged = tag_seasons(marked, inputs.rules, small_watershed_override=False, with_instance=False)
     return censored_geomean(gm.geomean_samples(tagged, inputs.rules), inputs.rules)

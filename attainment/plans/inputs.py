@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attainment.operators.current import latest_matching, latest_versions
-from attainment.operators.samples import RESULT_FIELDS, extract_samples, parse_dates, usable_condition, within_period
+from attainment.operators.samples import (RESULT_FIELDS, extract_samples, parse_dates, usable_condition, with_sample_dates,
+                                          within_period)
 from attainment.operators.tagging import tag_seasons
 from attainment.rules import Rules
 from attainment.sources.tables import read_legacy, read_table
@@ -58,20 +59,31 @@ class Inputs:
         """Current results that are usable results of the assessed parameter."""
         return latest_matching(self.results, usable_condition(self.rules), RESULT_FIELDS)
 
+    @cached_property
+    def dated_current(self) -> DataFrame:
+        """`usable_current` with the sample date parsed."""
+        return latest_matching(with_sample_dates(self.results), usable_condition(self.rules), RESULT_FIELDS)
+
     @cached_property
     def samples(self) -> DataFrame:
+        """Joined samples with the date as delivered."""
         return extract_samples(self.usable_current, self.sites, self.units, self.rules)
 
+    @cached_property
+    def dated_samples(self) -> DataFrame:
+        """Joined samples with the date parsed."""
+        return extract_samples(self.dated_current, self.sites, self.units, self.rules)
+
     @cached_property
     def unit_samples(self) -> DataFrame:
         """Samples of any year with a date and a value, each once per unit, whatever types its station has."""
         stations = self.sites.select("StationID").distinct().withColumn("StationType", F.lit(None).cast("string"))
-        dated = parse_dates(extract_samples(self.usable_current, stations, self.units.dropDuplicates(["StationID", "AU"]), self.rules))
+        dated = parse_dates(extract_samples(self.dated_current, stations, self.units.dropDuplicates(["StationID", "AU"]), self.rules))
         return dated.filter("CollectionDate IS NOT NULL AND ResultValue IS NOT NULL")
 
     @cached_property
     def period(self) -> DataFrame:
-        return within_period(self.samples, self.rules)
+        return within_period(self.dated_samples, self.rules)
 
     @cached_property
     def tagged(self) -> DataFrame:

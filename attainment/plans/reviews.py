@@ -42,7 +42,7 @@ def visit_plan_cover(spark: SparkSession, base: str) -> DataFrame:
     group = F.to_json(F.struct("AU", "SiteType", "ORW")).alias("group")
     links = (station_types(inputs.sites).withColumnRenamed("StationType", "SiteType").join(inputs.units, "StationID")
              .select("StationID", group).distinct())
-    samples = parse_dates(inputs.samples).filter(
+    samples = parse_dates(inputs.dated_samples).filter(
         F.col("CollectionDate").between(F.lit(SEASON_START), F.lit(SEASON_END)) & F.col("ResultValue").isNotNull())
     held = samples.groupBy(group).agg(F.count(F.lit(1)).alias("n_sample"))
     return plan_visits(links, held, inputs.rules.is_min_samples)
@@ -66,7 +66,7 @@ def co_exceeding_units(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of units of one watershed, and the weeks in which both exceed their limits."""
     ensure_checkpoint_dir(spark)
     inputs = Inputs(spark, base)
-    samples = limited_samples(inputs.usable_current, inputs.sites, inputs.units, inputs.rules)
+    samples = limited_samples(inputs.dated_current, inputs.sites, inputs.units, inputs.rules)
     return co_exceedances(samples, inputs.units)
 
 
