@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from attainment.functions.limits import individual_limit
 from attainment.operators.current import latest_versions
-from attainment.operators.samples import extract_samples, within_period
+from attainment.operators.samples import extract_samples, with_sample_dates, within_period
 from attainment.operators.tagging import tag_seasons
 from attainment.rules import Rules
 from attainment.sources.results_table import CurrentResultsTable
@@ -42,11 +42,11 @@ def contributions(results: DataFrame, sites: DataFrame, units: DataFrame, rules:
 
 
 def winners_and_replaced(table: CurrentResultsTable, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Incoming versions that win, and the current versions they replace."""
-    incoming = latest_versions(batch)
+    """Incoming versions that win, and the current versions they replace, all with parsed dates."""
+    incoming = latest_versions(with_sample_dates(batch))
     if not table.exists():
         return incoming, incoming.filter(F.lit(False))
-    existing = table.touched_by(incoming)
+    existing = with_sample_dates(table.touched_by(incoming))
     known = existing.join(incoming.select("ID"), "ID", "left_semi")
     prior = known.select("ID", F.col("LoadedAt").alias("_held"))
     winners = incoming.join(prior, "ID", "left").filter(

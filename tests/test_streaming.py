@@ -10,7 +10,7 @@ from attainment.sources.results_table import CurrentResultsTable
 from attainment.sources.tables import read_table
 from attainment.streaming.alerts import run_alerts
 from attainment.streaming.deliveries import ingest
-from attainment.streaming.tallies import read_tallies, run_tallies
+from attainment.streaming.tallies import read_tallies, run_tallies, winners_and_replaced
 from tests.compare import normalized
 
 
@@ -77,3 +77,13 @@ def test_tallies_and_alerts_with_restart(spark, data_root, scratch_dir):
     assert rows(tallies) == normalized(expected_tallies)
     assert rows(alerts) == normalized(expected_alerts)
     assert rows(read_tallies(spark, f"{tallies_dir}/tally_changes")) == normalized(expected_tallies)
+
+
+def test_winners_carry_parsed_dates(spark, data_root, scratch_dir):
+    batch = read_table(spark, f"{data_root}/sf0.001", "merged_data")
+    table = CurrentResultsTable(spark, f"{scratch_dir}/table")
+    first, _ = winners_and_replaced(table, batch)
+    table.merge(batch)
+    revised = batch.limit(5).withColumn("LoadedAt", F.lit("2035-01-01").cast("timestamp"))
+    for found in (first, *winners_and_replaced(table, revised)):
+        assert found.schema["DateSampled"].dataType.simpleString() == "date" and found.count() > 0
