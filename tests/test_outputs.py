@@ -2,6 +2,8 @@
 
 from pyspark.sql import types as T
 
+from attainment.plans import cycles
+from attainment.plans.reports import qc_listing
 from attainment.sources.reports import read_csv, write_csv_checked, write_table_checked
 
 SCHEMA = T.StructType([
@@ -27,3 +29,17 @@ def test_table_round_trip(spark, scratch_dir):
     df = spark.createDataFrame(ROWS * 3, SCHEMA)
     back = write_table_checked(df, f"{scratch_dir}/extract")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_review_extracts_read_the_samples_written_before(spark, data_root, monkeypatch):
+    plans, extract = [], cycles.is_extract
+
+    def seen(inputs, listed):
+        plans.append(inputs.period._jdf.queryExecution().optimizedPlan().toString())
+        return extract(inputs, listed)
+
+    monkeypatch.setattr(cycles, "is_extract", seen)
+    base = f"{data_root}/sf0.001"
+    found = cycles.review_extract_export(spark, base)
+    assert "Window" not in plans[0] and "Join" not in plans[0]
+    assert sorted(map(str, found.collect())) == sorted(map(str, qc_listing(spark, base).collect()))
