@@ -20,16 +20,20 @@ from attainment.rules import Rules
 REDRAWS = 4000
 DRAWN_AT_ONCE = 250
 TAIL = 0.025
-SCHEMA = "bact_pairing string, n_days bigint, low double, high double"
+SCHEMA = ("bact_pairing string, n_days bigint, n_zero bigint, n_positive bigint, log_sum double, low double, high double")
 
 
 def redrawn_means(zeros: np.ndarray, positives: np.ndarray, log_sums: np.ndarray, seed: int, digits: int,
                   redraws: int = REDRAWS) -> np.ndarray:
     """Means, in ascending order, of as many days drawn with replacement; redraws without a mean are left out."""
     draw, n, means = np.random.default_rng(seed), len(zeros), []
+    # Both sums of a redraw in one go: logarithms in the real part, their number in the imaginary one.
+    parts, any_zero = log_sums + 1j * positives, bool(zeros.any())
     for _ in range(0, redraws, DRAWN_AT_ONCE):
-        times = draw.multinomial(n, np.full(n, 1 / n), DRAWN_AT_ONCE)
-        zero, positive, log_sum = times @ zeros, times @ positives, times @ log_sums
+        drawn = draw.integers(0, n, (DRAWN_AT_ONCE, n), np.uint16 if n < 1 << 16 else np.int64)
+        sums = parts.take(drawn).sum(axis=1)
+        positive, log_sum = sums.imag, sums.real
+        zero = zeros.take(drawn).sum(axis=1) if any_zero else np.zeros(DRAWN_AT_ONCE)
         mean = np.where(zero > 0, 0.0, np.round(np.exp(log_sum / np.maximum(positive, 1)), digits))
         means.append(mean[(zero > 0) | (positive > 0)])
     return np.sort(np.concatenate(means))
@@ -50,11 +54,12 @@ def mean_intervals(samples: DataFrame, rules: Rules = Rules()) -> DataFrame:
         means = redrawn_means(*parts, zlib.crc32((name or "").encode()), digits)
         outside = max(1, int(np.ceil(TAIL * len(means))))
         low, high = (means[outside - 1], means[-outside]) if len(means) else (None, None)
+        zero, positive, log_sum = (part.sum() for part in parts)
         return pa.table({"bact_pairing": pa.array([name], pa.string()), "n_days": pa.array([len(table)], pa.int64()),
-                         "low": pa.array([low], pa.float64()), "high": pa.array([high], pa.float64())})
+                         "n_zero": pa.array([zero], pa.int64()), "n_positive": pa.array([positive], pa.int64()),
+                         "log_sum": pa.array([log_sum], pa.float64()), "low": pa.array([low], pa.float64()), "high": pa.array([high], pa.float64())})
 
-    means = days.groupBy("bact_pairing").agg(
-        from_parts(F.sum("_dn_zero"), F.sum("_dn_pos"), F.sum("_dsum_log"), digits).alias("geo_mean"))
+    mean = from_parts(F.col("n_zero"), F.col("n_positive"), F.col("log_sum"), digits)
     end = lambda column: F.when(F.col("n_days") == 1, F.col("geo_mean")).otherwise(F.col(column)).alias(column)
-    return (days.groupBy("bact_pairing").applyInArrow(interval, SCHEMA).join(means, "bact_pairing")
+    return (days.groupBy("bact_pairing").applyInArrow(interval, SCHEMA).withColumn("geo_mean", mean)
             .select("bact_pairing", "n_days", "geo_mean", end("low"), end("high")))

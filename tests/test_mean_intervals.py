@@ -41,3 +41,10 @@ def test_chances_outside(spark):
                 outside(lambda m: m > row.high) <= 0.035, outside(lambda m: m >= row.high - 1e-9) >= 0.015)
         misses += not all(fits)
     assert misses <= 1
+
+
+def test_days_are_grouped_once_for_mean_and_range(spark):
+    frame = spark.createDataFrame([("p", START, 2.0), ("p", START, 8.0)], "bact_pairing string, CollectionDate date, ResultValue double")
+    found = mean_intervals(frame)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("p", 1, 4.0, 4.0, 4.0)]
