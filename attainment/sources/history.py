@@ -30,7 +30,8 @@ class ResultsHistory:
 
     def versions(self) -> DataFrame:
         """Every version once, with `version` (from 1), `valid_to` (NULL for the latest) and `changed_columns`."""
-        rows = self.store.read()
+        # All windows below work within an ID, so one shuffle serves them all.
+        rows = self.store.read().repartition("ID")
         columns = rows.columns
         by_id = Window.partitionBy("ID").orderBy("LoadedAt")
         copies = F.row_number().over(Window.partitionBy("ID", "LoadedAt").orderBy("LoadedAt"))

@@ -64,3 +64,11 @@ def test_episodes_with_restart_and_late_deliveries_first(spark, data_root, scrat
         found = run_episodes(spark, landing, sites, units, f"{scratch_dir}/state", max_files_per_trigger=1)
     _, expected = duckdb_rows(reference_sql("stream_exceedance_episodes"), base)
     assert rows(found) == normalized(expected)
+
+
+def test_versions_are_shuffled_once(spark, scratch_dir):
+    history = ResultsHistory(spark, scratch_dir)
+    history.merge(spark.createDataFrame([(1, dt.datetime(2024, 1, d), float(d)) for d in (1, 2, 2)], "ID long, LoadedAt timestamp, Result double"))
+    versions = history.versions()
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((r.version, r.Result, r.changed_columns) for r in versions.collect()) == [(1, 1.0, None), (2, 2.0, "Result")]
