@@ -17,10 +17,9 @@ that keeps white space is refused.
 from __future__ import annotations
 
 import json
-import re
 import zlib
-from collections.abc import Iterator
-from itertools import filterfalse
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,24 +30,48 @@ from pyspark.sql import functions as F
 from attainment.llm.wavelet import WaveletMatrix, build
 
 SHARD_TOKENS = 1 << 20
-CACHED_WORDS = 1_000_000
-CACHED_PARTS = 800_000
-# A line that is one run of Latin letters, then ASCII punctuation other than an apostrophe.
-LETTERS_THEN_MARKS = re.compile(
-    rb"^((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)$", re.MULTILINE)
+CACHED_WORDS = 500_000
+JOINED_WORDS = 10_000
+PIECE_BYTES = 4 << 20
+# A word that is one run of Latin letters, then ASCII punctuation other than an apostrophe.
+LETTERS_THEN_MARKS = r"^(?P<letters>[a-zA-ZÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 
 SHARD_SCHEMA = ("part int, seq int, doc_ids array<bigint>, doc_tokens array<int>, n_tokens bigint, planes binary")
 READ_SCHEMA = "part int, seq int, position int, doc_id bigint, shard_start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
+class Lookup:
+    """Remembers what `learn` gave for distinct strings, in Arrow arrays.
+
+    These take a fraction of the memory of a dict.  At `size` strings, only
+    those of the last call are kept.
+    """
+
+    def __init__(self, learn: Callable[[pa.Array], pa.Array], size: int):
+        self.learn, self.size = learn, size
+        self.keys, self.values = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        places = pc.index_in(keys, value_set=self.keys)
+        unknown = places.is_null()
+        new = keys.filter(unknown)
+        values = pa.concat_arrays([self.values, self.learn(new)]) if len(new) else self.values
+        found = values.take(pc.replace_with_mask(places, unknown, pa.array(range(len(self.keys), len(values)), pa.int32())))
+        if len(values) > self.size:
+            self.keys, self.values = keys, found
+        elif len(new):
+            self.keys, self.values = pa.concat_arrays([self.keys, new]), values
+        return found
+
+
 class WordEncoder:
     """Encodes texts with a vocabulary that drops white space and marks the ends of words.
 
-    Each distinct word goes through the tokenizer once and is then looked up.
     Most words are letters with some punctuation after them, where such a
-    vocabulary also splits; the new runs of letters of many texts are encoded as
-    one text and told apart by the marked ends.  The lookups are emptied at a
-    fixed size, which bounds a worker's memory.
+    vocabulary also splits.  Each distinct run of letters, run of punctuation or
+    other word goes through the tokenizer once and is then looked up; new runs of
+    letters are encoded many at a time and told apart by the marked ends.  The
+    lookups have a fixed size, which bounds a worker's memory.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -62,8 +85,7 @@ class WordEncoder:
         self.kind = np.dtype("<u2" if self.bits <= 16 else "<u4")
         self.tokenizer, self.ends_word = tokenizer, np.zeros(tokenizer.get_vocab_size(), bool)
         self.ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {}
+        self.letters, self.others = Lookup(self._letters, CACHED_WORDS), Lookup(self._each, CACHED_WORDS)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, packed as little-endian integers of `kind`.
@@ -72,38 +94,45 @@ class WordEncoder:
         only the distinct ones are looked up here.
         """
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
-        coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
-        if len(self.words) + len(distinct) > CACHED_WORDS:
-            self.words.clear()
-        self._learn(set(filterfalse(self.words.__contains__, distinct)))
-        ids = pa.array(list(map(self.words.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+        ids = _by_distinct(self._words, split.flatten())
         _, offsets, data = ids.buffers()
         places = np.frombuffer(offsets, np.int64)[ids.offset + split.offsets.to_numpy() - split.offsets[0].as_py()].tolist() if len(ids) else [0] * (len(texts) + 1)
         packed = memoryview(data) if data else b""
         return [bytes(packed[a:b]) for a, b in zip(places, places[1:])]
 
-    def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(f.ids, self.kind) for f in found]
-
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self.parts) + len(words) > CACHED_PARTS:
-            self.parts.clear()
-        lines = b"\n".join(words)
-        plain, small = LETTERS_THEN_MARKS.findall(lines), LETTERS_THEN_MARKS.findall(lines.lower())
-        if letters := list({run for run, _ in small}.difference(self.parts)):
-            ids = self._ids([b" ".join(letters)])[0]
-            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * self.kind.itemsize).tolist()
-            packed = ids.tobytes()
-            self.parts.update(zip(letters, [packed[a:b] for a, b in zip([0, *ends], ends)], strict=True))
-        marks = list({m for _, m in plain}.difference(self.parts))
-        self.parts.update(zip(marks, [ids.tobytes() for ids in self._ids(marks)]))
-        parts = self.parts
-        self.words.update(zip([run + m for run, m in plain], [parts[run] + parts[m] for run, m in small]))
-        self.words[b""] = b""
-        odd = list(words.difference(self.words))
-        self.words.update(zip(odd, [ids.tobytes() for ids in self._ids(odd)]))
+    def _words(self, words: pa.Array) -> pa.Array:
+        parts = pc.extract_regex(pc.ascii_lower(words), LETTERS_THEN_MARKS)
+        plain = parts.is_valid()
+        letters, marks = parts.filter(plain).flatten()
+        ids = pc.binary_join_element_wise(_by_distinct(self.letters, letters), _by_distinct(self.others, marks),
+                                          pa.scalar(b"", pa.large_binary()))
+        odd = pc.invert(plain)
+        order = np.argsort(np.concatenate([np.flatnonzero(plain), np.flatnonzero(odd)]))
+        return pa.concat_arrays([ids, self.others(words.filter(odd))]).take(pa.array(order))
+
+    def _letters(self, runs: pa.Array) -> pa.Array:
+        """The ids of runs of letters, many of them encoded as one text."""
+        texts = (" ".join(runs.slice(at, JOINED_WORDS).to_pylist()) for at in range(0, len(runs), JOINED_WORDS))
+        ids = np.concatenate([np.array(self.tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids, self.kind) for t in texts])
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(runs):
+            raise ValueError("the vocabulary does not mark the end of every word")
+        return self._packed(ids, ends)
+
+    def _each(self, words: pa.Array) -> pa.Array:
+        """The ids of words, each encoded as a text of its own."""
+        found = [f.ids for f in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        return self._packed(np.array(list(chain.from_iterable(found)), self.kind), np.cumsum([len(f) for f in found], dtype=np.int64))
+
+    def _packed(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        offsets = np.concatenate([[0], ends]).astype(np.int64) * self.kind.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+
+def _by_distinct(lookup: Callable[[pa.Array], pa.Array], strings: pa.Array) -> pa.Array:
+    """Look up each distinct string once."""
+    coded = strings.dictionary_encode()
+    return lookup(coded.dictionary).take(coded.indices)
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
@@ -118,6 +147,16 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return _ENCODERS[key]
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with about `PIECE_BYTES` of text at a time, as splitting into words takes many times that memory."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)
+        cuts = (np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES)) + 1).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+            yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
+
+
 def _shards(batches: Iterator[pa.RecordBatch], vocabulary, end_id: int, shard_tokens: int) -> Iterator[pa.RecordBatch]:
     import os
 
@@ -138,7 +177,7 @@ def _shards(batches: Iterator[pa.RecordBatch], vocabulary, end_id: int, shard_to
             pa.array([counts], pa.list_(pa.int32())), pa.array([sum(counts)], pa.int64()),
             pa.array([planes], pa.binary())], ["part", "seq", "doc_ids", "doc_tokens", "n_tokens", "planes"])
 
-    for batch in batches:
+    for batch in _pieces(batches):
         for doc_id, packed in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             ids.append(doc_id)
             tokens.append(packed + end)
@@ -164,7 +203,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
             ids = WaveletMatrix(row["planes"]).decode().astype("<u4")
             counts = np.array(row["doc_tokens"], np.int64)
             starts = np.cumsum(counts) - counts

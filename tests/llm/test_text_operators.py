@@ -4,10 +4,12 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -262,6 +264,37 @@ def test_token_files_hold_what_the_tokenizer_says(spark, corpus, odd, table):
         assert sorted(map(tuple, token_files.read_token_files(spark, folder).collect()), key=lambda r: r[1]) == expected
 
 
+def test_remembered_words_take_little_memory():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    letters = np.random.default_rng(5).integers(97, 123, (100_000, 8), np.uint8)
+    made_up = pa.array([" ".join(word.tobytes().decode() for word in letters)])
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        assert len(encoder.encode(made_up)) == 1
+        assert tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow < 10_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_token_ids_do_not_depend_on_pieces_and_remembered_words(corpus, odd, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "PIECE_BYTES", 300)
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 40)
+    monkeypatch.setattr(token_files, "JOINED_WORDS", 7)
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    given = [None, "", *(t for docs in (corpus, odd) for _, t in texts(docs)), "It's", None]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(given, pa.string())})
+    pieces = list(token_files._pieces(iter([batch, batch.slice(0, 0)])))
+    assert len(pieces) > 3 and sum(map(len, pieces)) == len(given)
+    found = [np.frombuffer(ids, encoder.kind).tolist() for piece in pieces for ids in encoder.encode(piece["text"])]
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    assert found == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in given]
+
+
 def test_vocabularies_that_keep_white_space_are_refused():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file, pytest.raises(ValueError):
         token_files.WordEncoder(file.read())
